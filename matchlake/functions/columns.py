@@ -61,7 +61,7 @@ def date_slice(path: str | Column) -> Column:
 def parse_date(raw: str | Column) -> Column:
     """A ``yyyy-MM-dd`` string as a date; null when it is not a valid calendar date."""
     c = _c(raw)
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def cap_hit(value: str | Column, cap: int = schemas.DAMAGE_CAP) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.plans import stats
+from matchlake.plans import analytics, checks, ingest, report, stats
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,4 +32,36 @@ JOBS: dict[str, Job] = {
     "select_event_type": stats.select_event_type,
     "unreadable_records": stats.unreadable_records,
     "damage_per_round": stats.damage_per_round,
+    "player_career": analytics.player_career,
+    "kd_leaderboard": analytics.kd_leaderboard,
+    "player_name_history": analytics.player_name_history,
+    "map_round_wins": analytics.map_round_wins,
+    "weapon_by_map": analytics.weapon_by_map,
+    "top_weapons_per_map": analytics.top_weapons_per_map,
+    "grenade_heatmap": analytics.grenade_heatmap,
+    "approx_players_per_map": analytics.approx_players_per_map,
+    "approx_damage_quantiles": analytics.approx_damage_quantiles,
+    "round_multi_kills": analytics.round_multi_kills,
+    "opening_kills": analytics.opening_kills,
+    "kill_timeline": analytics.kill_timeline,
+    "match_summary": analytics.match_summary,
+    "mvp_counts": analytics.mvp_counts,
+    "grenade_usage": analytics.grenade_usage,
+    "bomb_site_outcomes": analytics.bomb_site_outcomes,
+    "daily_activity": analytics.daily_activity,
+    "duplicate_demos": checks.duplicate_demos,
+    "pending_demos": checks.pending_demos,
+    "partial_downloads": checks.partial_downloads,
+    "duplicate_records": checks.duplicate_records,
+    "late_batches": checks.late_batches,
+    "demo_coverage": checks.demo_coverage,
+    "roster_conflicts": checks.roster_conflicts,
+    "event_field_profile": checks.event_field_profile,
+    "roster_ingest": ingest.roster_ingest,
+    "header_ingest": ingest.header_ingest,
+    "event_log_ingest": ingest.event_log_ingest,
+    "demo_manifest": ingest.demo_manifest,
+    "match_report": report.match_report,
+    "report_json_export": report.report_json_export,
+    "analyze_matches": report.analyze_matches,
 }
