@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans import analytics, checks, ingest, report, stats
+from matchlake.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -64,4 +65,8 @@ JOBS: dict[str, Job] = {
     "match_report": report.match_report,
     "report_json_export": report.report_json_export,
     "analyze_matches": report.analyze_matches,
+    "incremental_demo_ingest": streaming.incremental_demo_ingest,
+    "event_stream_ingest": streaming.event_stream_ingest,
+    "live_scoreboard_stream": streaming.live_scoreboard_stream,
+    "hourly_event_counts_stream": streaming.hourly_event_counts_stream,
 }
