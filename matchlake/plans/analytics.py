@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.functions import cap_hit, event_fields
-from matchlake.operators import combat, events, rounds
+from matchlake.operators import combat, events, graph, rounds
 from matchlake.operators.ordering import running_sum
 from matchlake.plans import stats
 from matchlake.sources import files as demo_files
@@ -270,3 +270,17 @@ def daily_activity(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.count_distinct("steamid").alias("players")))
     return (files.join(people, "match_date", "left")
             .select("match_date", "files", "decoded", F.coalesce("players", F.lit(0)).cast("long").alias("players")))
+
+
+# ---------------------------------------------------------------- graphs
+
+
+def player_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Players grouped into communities linked by shared match rosters."""
+    return graph.roster_communities(load_tables(spark, root).players)
+
+
+def kill_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Random-surfer rank over the kill graph: each victim passes rank to its killers."""
+    h2h = combat.head_to_head(events.live_deaths(load_tables(spark, root).game_events))
+    return graph.weighted_pagerank(h2h, "player_steamid", "attacker_steamid", "kills")

@@ -69,4 +69,6 @@ JOBS: dict[str, Job] = {
     "event_stream_ingest": streaming.event_stream_ingest,
     "live_scoreboard_stream": streaming.live_scoreboard_stream,
     "hourly_event_counts_stream": streaming.hourly_event_counts_stream,
+    "player_communities": analytics.player_communities,
+    "kill_rank": analytics.kill_rank,
 }
