@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.plans import analytics, checks, ingest, report, stats
+from matchlake.plans import analytics, checks, exchange, ingest, report, stats
 from matchlake.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -71,4 +71,6 @@ JOBS: dict[str, Job] = {
     "hourly_event_counts_stream": streaming.hourly_event_counts_stream,
     "player_communities": analytics.player_communities,
     "kill_rank": analytics.kill_rank,
+    "csv_export": exchange.csv_export,
+    "csv_catalog_scan": exchange.csv_catalog_scan,
 }
