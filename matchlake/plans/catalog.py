@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.plans import analytics, checks, exchange, ingest, report, stats
+from matchlake.plans import analytics, checks, exchange, ingest, report, stats, steps
 from matchlake.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -73,4 +73,46 @@ JOBS: dict[str, Job] = {
     "kill_rank": analytics.kill_rank,
     "csv_export": exchange.csv_export,
     "csv_catalog_scan": exchange.csv_catalog_scan,
+    "demo_file_scan": steps.demo_file_scan,
+    "incremental_ingest": steps.incremental_ingest,
+    "event_table": steps.event_table,
+    "roster_table": steps.roster_table,
+    "header_table": steps.header_table,
+    "csv_sink": steps.csv_sink,
+    "split_by_event_type": steps.split_by_event_type,
+    "report_json_sink": steps.report_json_sink,
+    "drop_null_columns": steps.drop_null_columns,
+    "drop_zero_columns": steps.drop_zero_columns,
+    "stamp_match_id": steps.stamp_match_id,
+    "prefix_columns": steps.prefix_columns,
+    "project_sides": steps.project_sides,
+    "after_warmup": steps.after_warmup,
+    "exclude_nobody": steps.exclude_nobody,
+    "headshot_events": steps.headshot_events,
+    "same_side_events": steps.same_side_events,
+    "fill_missing_counts": steps.fill_missing_counts,
+    "attach_attacker_side": steps.attach_attacker_side,
+    "attach_victim_side": steps.attach_victim_side,
+    "kill_summary": steps.kill_summary,
+    "death_summary": steps.death_summary,
+    "roster_kills_deaths": steps.roster_kills_deaths,
+    "roster_assists": steps.roster_assists,
+    "match_start_tick": steps.match_start_tick,
+    "gross_kills": steps.gross_kills,
+    "headshot_kills": steps.headshot_kills,
+    "team_kills": steps.team_kills,
+    "deaths": steps.deaths,
+    "headshot_deaths": steps.headshot_deaths,
+    "assists": steps.assists,
+    "score_first_half": steps.score_first_half,
+    "score_second_half": steps.score_second_half,
+    "match_map": steps.match_map,
+    "round_halves": steps.round_halves,
+    "match_fingerprint": steps.match_fingerprint,
+    "match_date_from_name": steps.match_date_from_name,
+    "net_kills": steps.net_kills,
+    "cap_damage": steps.cap_damage,
+    "side_label": steps.side_labels,
+    "file_name_parts": steps.file_name_parts,
+    "records_json": steps.records_json,
 }
