@@ -209,7 +209,7 @@ def hourly_event_counts_stream(spark: SparkSession, root: str, out: str | None =
     _run(q)
     cols = ["window_start", "event_name", "n_rows", "distinct_seqs"]
     closed = spark.read.parquet(f"{out}/closed").select(*cols)
-    ge = load_tables(spark, root).game_events
+    ge = sources.game_event_files(spark, root)
     done = closed.select("window_start").distinct()
     open_rows = (ge.withColumn("window_start", F.date_trunc("hour", "ingested_at"))
                  .join(done, "window_start", "left_anti"))

@@ -42,3 +42,9 @@ def demo_listing_stream(spark: SparkSession, root: str) -> DataFrame:
 def game_event_stream(spark: SparkSession, root: str) -> DataFrame:
     """The decoded event table(s) of ``root`` read as a stream of arriving batches."""
     return parquet_stream(spark, root, schemas.GAME_EVENTS, "game_events*.parquet")
+
+
+def game_event_files(spark: SparkSession, root: str) -> DataFrame:
+    """The same decoded-batch files as ``game_event_stream``, read once as a batch."""
+    return (spark.read.schema(schemas.GAME_EVENTS).option("pathGlobFilter", "game_events*.parquet")
+            .parquet(root))
