@@ -49,12 +49,36 @@ def earliest_records(events: DataFrame, names: Sequence[str] | None = None) -> D
 
 def typed_events(events: DataFrame, event_name: str, fields: Sequence[str] | None = None,
                  keep: Sequence[str] = ("demo_name", "seq", "tick")) -> DataFrame:
-    """Records of one event type with their declared JSON fields as columns."""
+    """Records of one event type with their declared JSON fields as columns.
+
+    The payload is parsed before the de-duplication: the shuffle then carries
+    compact typed fields instead of JSON text, and filters on the fields stay
+    above the aggregate, so Catalyst cannot duplicate the parse while pushing
+    them down.
+    """
     declared = [f.name for f in schemas.EVENT_FIELDS[event_name].fields]
     wanted = list(fields) if fields is not None else declared
-    records = earliest_records(events, [event_name])
-    parsed = event_fields("attrs", event_name, wanted).alias("_f")
-    return records.select(*keep, parsed).select(*keep, *[F.col("_f")[n].alias(n) for n in wanted])
+    rows = events.where(F.col("event_name") == event_name).select(
+        "demo_name", "seq", "ingested_at", "tick", event_fields("attrs", event_name, wanted).alias("_f"))
+    best = F.min(F.struct("ingested_at", "tick", "_f")).alias("r")
+    deduped = rows.groupBy("demo_name", "seq").agg(best).select(
+        "demo_name", "seq", F.col("r.tick").alias("tick"), F.col("r._f").alias("_f"))
+    return deduped.select(*keep, *[F.col("_f")[n].alias(n) for n in wanted])
+
+
+def typed_records(events: DataFrame, names: Sequence[str], schema_of: str,
+                  fields: Sequence[str]) -> DataFrame:
+    """Records of several event types that share the declared ``fields`` of ``schema_of``.
+
+    Parsed before de-duplication, as in ``typed_events``; keeps ``event_name``.
+    """
+    rows = events.where(F.col("event_name").isin(list(names))).select(
+        "demo_name", "seq", "ingested_at", "event_name", "tick",
+        event_fields("attrs", schema_of, list(fields)).alias("_f"))
+    best = F.min(F.struct("ingested_at", "event_name", "tick", "_f")).alias("r")
+    deduped = rows.groupBy("demo_name", "seq").agg(best)
+    return deduped.select("demo_name", "seq", F.col("r.event_name").alias("event_name"),
+                          F.col("r.tick").alias("tick"), *[F.col("r._f")[n].alias(n) for n in fields])
 
 
 def death_events(events: DataFrame) -> DataFrame:

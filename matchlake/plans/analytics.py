@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions import cap_hit, event_fields
+from matchlake.functions import cap_hit
 from matchlake.operators import combat, events, graph, rounds
 from matchlake.operators.ordering import running_sum
 from matchlake.plans import stats
@@ -39,11 +39,7 @@ def _live_typed(ge: DataFrame, starts: DataFrame, event_name: str, fields: list[
 def _live_multi(ge: DataFrame, starts: DataFrame, names: list[str], schema_of: str,
                 fields: list[str]) -> DataFrame:
     """Live records of several event types sharing the declared fields of ``schema_of``."""
-    recs = events.earliest_records(ge, names)
-    parsed = recs.select("demo_name", "seq", "tick", "event_name",
-                         event_fields("attrs", schema_of, fields).alias("_f"))
-    flat = parsed.select("demo_name", "seq", "tick", "event_name", *[F.col("_f")[n].alias(n) for n in fields])
-    return events.after_start(flat, starts)
+    return events.after_start(events.typed_records(ge, names, schema_of, fields), starts)
 
 
 def _count_by_type(types: dict[str, str]) -> list[Column]:
@@ -125,12 +121,11 @@ def _finite(c: Column) -> Column:
 def grenade_heatmap(spark: SparkSession, root: str, cell: int = HEATMAP_CELL) -> DataFrame:
     """Detonations per map, grenade type and ``cell``-unit grid square (no live filter)."""
     t = load_tables(spark, root)
-    recs = events.earliest_records(t.game_events, HEATMAP_TYPES)
-    xy = recs.select("demo_name", "event_name", event_fields("attrs", "flashbang_detonate", ["x", "y"]).alias("_f"))
-    pts = xy.where(_finite(F.col("_f.x")) & _finite(F.col("_f.y"))).select(
+    xy = events.typed_records(t.game_events, HEATMAP_TYPES, "flashbang_detonate", ["x", "y"])
+    pts = xy.where(_finite(F.col("x")) & _finite(F.col("y"))).select(
         "demo_name", "event_name",
-        F.floor(F.col("_f.x") / cell).cast("long").alias("x_bin"),
-        F.floor(F.col("_f.y") / cell).cast("long").alias("y_bin"))
+        F.floor(F.col("x") / cell).cast("long").alias("x_bin"),
+        F.floor(F.col("y") / cell).cast("long").alias("y_bin"))
     per_demo = pts.groupBy("demo_name", "event_name", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("c"))
     return (per_demo.join(demo_maps(t.match_headers), "demo_name")
             .groupBy("map_name", "event_name", "x_bin", "y_bin").agg(F.sum("c").alias("n")))
