@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.functions import cap_hit
-from matchlake.operators import combat, events, graph, rounds
+from matchlake.operators import combat, events, graph, rounds, tactics
 from matchlake.operators.ordering import running_sum
 from matchlake.plans import stats
 from matchlake.sources import files as demo_files
@@ -279,3 +279,30 @@ def kill_rank(spark: SparkSession, root: str) -> DataFrame:
     """Random-surfer rank over the kill graph: each victim passes rank to its killers."""
     h2h = combat.head_to_head(events.live_deaths(load_tables(spark, root).game_events))
     return graph.weighted_pagerank(h2h, "player_steamid", "attacker_steamid", "kills")
+
+
+# ---------------------------------------------------------------- round tactics
+
+
+def _tactics_inputs(ge: DataFrame):
+    starts = events.match_start_ticks(ge)
+    spans = tactics.live_round_spans(ge, starts)
+    sides = tactics.round_sides(ge, starts, spans)
+    kills = tactics.sided_round_kills(ge, starts, spans, sides)
+    return starts, spans, sides, kills
+
+
+def trade_kills(spark: SparkSession, root: str, window_seconds: float = 5.0) -> DataFrame:
+    """Per match and player: kills that avenged a teammate within ``window_seconds``, and
+    own deaths avenged that quickly. Sides are those played in each round (spawn records)."""
+    t = load_tables(spark, root)
+    _, _, _, kills = _tactics_inputs(t.game_events)
+    pairs = tactics.trades(kills, tactics.tick_rates(t.match_headers), window_seconds)
+    return tactics.trade_summary(pairs)
+
+
+def clutch_rounds(spark: SparkSession, root: str, min_opponents: int = 2) -> DataFrame:
+    """Live rounds won by a side after it was down to one player against ``min_opponents``+."""
+    ge = load_tables(spark, root).game_events
+    starts, _, sides, kills = _tactics_inputs(ge)
+    return tactics.clutches(kills, sides, rounds.round_outcomes(ge, starts), min_opponents)

@@ -115,4 +115,6 @@ JOBS: dict[str, Job] = {
     "side_label": steps.side_labels,
     "file_name_parts": steps.file_name_parts,
     "records_json": steps.records_json,
+    "trade_kills": analytics.trade_kills,
+    "clutch_rounds": analytics.clutch_rounds,
 }
