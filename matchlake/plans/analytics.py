@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.functions import cap_hit
-from matchlake.operators import combat, events, graph, rounds, tactics
+from matchlake.operators import combat, events, graph, ratings, rounds, tactics
 from matchlake.operators.ordering import running_sum
 from matchlake.plans import stats
 from matchlake.sources import files as demo_files
@@ -306,3 +306,51 @@ def clutch_rounds(spark: SparkSession, root: str, min_opponents: int = 2) -> Dat
     ge = load_tables(spark, root).game_events
     starts, _, sides, kills = _tactics_inputs(ge)
     return tactics.clutches(kills, sides, rounds.round_outcomes(ge, starts), min_opponents)
+
+
+# ---------------------------------------------------------------- ratings and style
+
+
+def suspicious_players(spark: SparkSession, root: str, min_matches: int = 3,
+                       threshold: float = 3.0) -> DataFrame:
+    """Players with at least ``min_matches`` matches and their headshot and kill z-scores;
+    ``flagged`` marks those above ``threshold`` for manual review."""
+    return ratings.outlier_flags(player_career(spark, root), min_matches, threshold)
+
+
+def player_style_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Players clustered by weapon mix, headshot share, utility use and opening kills."""
+    feats = ratings.style_features(player_career(spark, root), stats.weapon_kills(spark, root),
+                                   grenade_usage(spark, root), opening_kills(spark, root))
+    return ratings.style_clusters(feats, k, seed)
+
+
+def match_results(ge: DataFrame, players: DataFrame, files: DataFrame) -> DataFrame:
+    """(demo_name, match_day, steamid, team, score) for rostered players of decided matches.
+
+    A team is a roster side label; its rounds are those credited to that
+    starting side in the half scores. The match day comes from the demo's
+    file name, else from the first arrival of its records.
+    """
+    halves = rounds.half_scores(ge).where(F.col("winner_starting_side").isNotNull())
+    totals = halves.groupBy("demo_name").agg(
+        F.sum(F.when(F.col("winner_starting_side") == "ct", F.col("rounds")).otherwise(0)).alias("ct"),
+        F.sum(F.when(F.col("winner_starting_side") == "t", F.col("rounds")).otherwise(0)).alias("t"))
+    named = demo_files.manifest_by_name(demo_files.demo_manifest(files)).select("demo_name", "match_date")
+    arrival = ge.groupBy("demo_name").agg(F.to_date(F.min("ingested_at")).alias("_first"))
+    days = arrival.join(named, "demo_name", "left").select(
+        "demo_name", F.coalesce("match_date", "_first").alias("match_day"))
+    roster = combat.roster_players(players).where(
+        (F.col("steamid") != schemas.NOBODY) & F.col("side").isin("CT", "T"))
+    team = F.lower(F.col("side"))
+    own = F.when(team == "ct", F.col("ct")).otherwise(F.col("t"))
+    other = F.when(team == "ct", F.col("t")).otherwise(F.col("ct"))
+    score = F.when(own > other, 1.0).when(own < other, 0.0).otherwise(0.5)
+    return (roster.join(totals, "demo_name").join(days, "demo_name")
+            .select("demo_name", "match_day", "steamid", team.alias("team"), score.alias("score")))
+
+
+def player_elo(spark: SparkSession, root: str, k_factor: float = 32.0) -> DataFrame:
+    """Elo rating per player after all matches, updated match day by match day."""
+    t = load_tables(spark, root)
+    return ratings.elo(match_results(t.game_events, t.players, t.demo_files), k_factor)

@@ -117,4 +117,7 @@ JOBS: dict[str, Job] = {
     "records_json": steps.records_json,
     "trade_kills": analytics.trade_kills,
     "clutch_rounds": analytics.clutch_rounds,
+    "suspicious_players": analytics.suspicious_players,
+    "player_style_clusters": analytics.player_style_clusters,
+    "player_elo": analytics.player_elo,
 }
