@@ -136,3 +136,61 @@ def clutches(kills: DataFrame, sides: DataFrame, outcomes: DataFrame, min_oppone
     return candidates.where(alive_then).select(
         "demo_name", "round_no", "steamid", "side", F.col("at.opp").alias("opponents"),
         F.col("d").isNull().alias("survived"))
+
+
+def round_features(ge: DataFrame, headers: DataFrame, early_seconds: float = 30.0) -> DataFrame:
+    """Per live round with a T or CT winner: what happened early, and who won.
+
+    The round begins at its freeze-end record (else where its span begins);
+    "early" is the first ``early_seconds`` after that at the demo's tick rate.
+    Features compare the T side (2) with the CT side (3): opening kill side,
+    capped damage, detonated utility, and whether the bomb was planted at all.
+    """
+    starts = events.match_start_ticks(ge)
+    spans = live_round_spans(ge, starts)
+    sides = round_sides(ge, starts, spans)
+    kills = sided_round_kills(ge, starts, spans, sides)
+    rates = tick_rates(headers)
+    freeze_rows = ge.where(F.col("event_name") == "round_freeze_end").select("demo_name", "seq", "tick").distinct()
+    freeze = (rounds.assign_rounds(events.after_start(freeze_rows, starts), spans)
+              .groupBy("demo_name", "round_no").agg(F.min("tick").alias("freeze_end")))
+    begin = (spans.groupBy("demo_name", "round_no").agg(F.min("lo").alias("lo"))
+             .join(freeze, ["demo_name", "round_no"], "left")
+             .join(rates, "demo_name", "left")
+             .select("demo_name", "round_no",
+                     F.coalesce("freeze_end", "lo").alias("begin"),
+                     (F.coalesce("freeze_end", "lo") + F.ceil(F.lit(early_seconds) * F.coalesce(
+                         "tick_rate", F.lit(DEFAULT_TICK_RATE)))).alias("early_end")))
+    opening = (kills.where(F.col("a_side").isNotNull()).groupBy("demo_name", "round_no")
+               .agg(F.min(F.struct("tick", "seq", "a_side")).alias("o"))
+               .select("demo_name", "round_no",
+                       F.when(F.col("o.a_side") == schemas.SIDE_T, 1.0).otherwise(0.0).alias("opening_t")))
+    hurts = rounds.assign_rounds(events.live_hurts(ge, starts), spans)
+    a_side = sides.select("demo_name", "round_no", F.col("steamid").alias("attacker_steamid"), "side")
+    dmg = (hurts.where(F.col("attacker_steamid") != schemas.NOBODY)
+           .join(a_side, ["demo_name", "round_no", "attacker_steamid"])
+           .join(begin, ["demo_name", "round_no"]).where(F.col("tick") <= F.col("early_end"))
+           .groupBy("demo_name", "round_no")
+           .agg(F.sum(F.when(F.col("side") == schemas.SIDE_T, 1).otherwise(-1)
+                      * F.coalesce(F.least(F.col("dmg_health"), F.lit(schemas.DAMAGE_CAP)), F.lit(0)))
+                .cast("double").alias("early_damage_diff")))
+    nades = rounds.assign_rounds(events.after_start(events.typed_records(
+        ge, ["flashbang_detonate", "hegrenade_detonate", "smokegrenade_detonate", "decoy_detonate",
+             "inferno_startburn"], "flashbang_detonate", ["player_steamid"]), starts), spans)
+    util = (nades.join(a_side.withColumnRenamed("attacker_steamid", "player_steamid"),
+                       ["demo_name", "round_no", "player_steamid"])
+            .join(begin, ["demo_name", "round_no"]).where(F.col("tick") <= F.col("early_end"))
+            .groupBy("demo_name", "round_no")
+            .agg(F.sum(F.when(F.col("side") == schemas.SIDE_T, 1.0).otherwise(-1.0)).alias("early_utility_diff")))
+    plants = rounds.assign_rounds(events.after_start(
+        events.typed_records(ge, ["bomb_planted"], "bomb_planted", ["site"]), starts), spans)
+    planted = plants.select("demo_name", "round_no").distinct().withColumn("bomb_planted", F.lit(1.0))
+    outcome = rounds.round_outcomes(ge, starts).where(
+        F.col("live") & F.col("winner").isin(schemas.SIDE_T, schemas.SIDE_CT))
+    key = ["demo_name", "round_no"]
+    return (outcome.select(*key, F.when(F.col("winner") == schemas.SIDE_T, 1.0).otherwise(0.0).alias("t_won"))
+            .join(opening, key, "left").join(dmg, key, "left").join(util, key, "left").join(planted, key, "left")
+            .select(*key, "t_won", F.coalesce("opening_t", F.lit(0.5)).alias("opening_t"),
+                    F.coalesce("early_damage_diff", F.lit(0.0)).alias("early_damage_diff"),
+                    F.coalesce("early_utility_diff", F.lit(0.0)).alias("early_utility_diff"),
+                    F.coalesce("bomb_planted", F.lit(0.0)).alias("bomb_planted")))

@@ -354,3 +354,10 @@ def player_elo(spark: SparkSession, root: str, k_factor: float = 32.0) -> DataFr
     """Elo rating per player after all matches, updated match day by match day."""
     t = load_tables(spark, root)
     return ratings.elo(match_results(t.game_events, t.players, t.demo_files), k_factor)
+
+
+def round_winner_model(spark: SparkSession, root: str, early_seconds: float = 30.0) -> DataFrame:
+    """Predicted chance of the T side winning each live round from its first ``early_seconds``;
+    the model is fitted on four of five match folds and ``held_out`` marks the fifth."""
+    t = load_tables(spark, root)
+    return ratings.round_winner_model(tactics.round_features(t.game_events, t.match_headers, early_seconds))

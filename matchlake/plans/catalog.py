@@ -120,4 +120,5 @@ JOBS: dict[str, Job] = {
     "suspicious_players": analytics.suspicious_players,
     "player_style_clusters": analytics.player_style_clusters,
     "player_elo": analytics.player_elo,
+    "round_winner_model": analytics.round_winner_model,
 }
