@@ -199,8 +199,9 @@ def hourly_event_counts_stream(spark: SparkSession, root: str, out: str | None =
     """Streams the decode feed and returns the hourly counts.
 
     Hours closed by the watermark come from the streaming sink; the hours
-    still open when the input ends (at most the latest ones) are completed
-    by a batch query over just those hours.
+    still open when the input ends are completed by a batch query over just
+    those hours. Rows arrive in ingest order, so the open hours are the ones
+    after the last closed hour, and that time filter reaches the file scan.
     """
     out = out or new_output_dir(spark, "hourly_counts")
     q = (hourly_counts(sources.game_event_stream(spark, root)).writeStream.format("parquet")
@@ -209,8 +210,8 @@ def hourly_event_counts_stream(spark: SparkSession, root: str, out: str | None =
     _run(q)
     cols = ["window_start", "event_name", "n_rows", "distinct_seqs"]
     closed = spark.read.parquet(f"{out}/closed").select(*cols)
-    ge = sources.game_event_files(spark, root)
-    done = closed.select("window_start").distinct()
-    open_rows = (ge.withColumn("window_start", F.date_trunc("hour", "ingested_at"))
-                 .join(done, "window_start", "left_anti"))
+    last_closed = closed.agg(F.max("window_start")).first()[0]
+    open_rows = sources.game_event_files(spark, root)
+    if last_closed is not None:
+        open_rows = open_rows.where(F.col("ingested_at") >= F.lit(last_closed) + F.expr("INTERVAL 1 HOUR"))
     return closed.unionByName(hourly_counts_batch(open_rows).select(*cols))
