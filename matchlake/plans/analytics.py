@@ -252,7 +252,7 @@ def bomb_site_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per name date: demo files landed, how many were decoded, and distinct players."""
     t = load_tables(spark, root)
-    man = demo_files.demo_manifest(t.demo_files).where(F.col("match_date").isNotNull()).select(
+    man = t.demo_manifest().where(F.col("match_date").isNotNull()).select(
         "file_name", "match_date")
     decoded = t.game_events.select(F.col("demo_name").alias("file_name")).distinct()
     flagged = man.join(decoded.withColumn("_d", F.lit(True)), "file_name", "left")
@@ -325,7 +325,7 @@ def player_style_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
     return ratings.style_clusters(feats, k, seed)
 
 
-def match_results(ge: DataFrame, players: DataFrame, files: DataFrame) -> DataFrame:
+def match_results(ge: DataFrame, players: DataFrame, manifest: DataFrame) -> DataFrame:
     """(demo_name, match_day, steamid, team, score) for rostered players of decided matches.
 
     A team is a roster side label; its rounds are those credited to that
@@ -336,7 +336,7 @@ def match_results(ge: DataFrame, players: DataFrame, files: DataFrame) -> DataFr
     totals = halves.groupBy("demo_name").agg(
         F.sum(F.when(F.col("winner_starting_side") == "ct", F.col("rounds")).otherwise(0)).alias("ct"),
         F.sum(F.when(F.col("winner_starting_side") == "t", F.col("rounds")).otherwise(0)).alias("t"))
-    named = demo_files.manifest_by_name(demo_files.demo_manifest(files)).select("demo_name", "match_date")
+    named = demo_files.manifest_by_name(manifest).select("demo_name", "match_date")
     arrival = ge.groupBy("demo_name").agg(F.to_date(F.min("ingested_at")).alias("_first"))
     days = arrival.join(named, "demo_name", "left").select(
         "demo_name", F.coalesce("match_date", "_first").alias("match_day"))
@@ -353,7 +353,7 @@ def match_results(ge: DataFrame, players: DataFrame, files: DataFrame) -> DataFr
 def player_elo(spark: SparkSession, root: str, k_factor: float = 32.0) -> DataFrame:
     """Elo rating per player after all matches, updated match day by match day."""
     t = load_tables(spark, root)
-    return ratings.elo(match_results(t.game_events, t.players, t.demo_files), k_factor)
+    return ratings.elo(match_results(t.game_events, t.players, t.demo_manifest()), k_factor)
 
 
 def round_winner_model(spark: SparkSession, root: str, early_seconds: float = 30.0) -> DataFrame:

@@ -10,7 +10,7 @@ from matchlake.sources.tables import load_tables
 
 
 def duplicate_demos(spark: SparkSession, root: str) -> DataFrame:
-    return demo_files.duplicate_demos(load_tables(spark, root).demo_files)
+    return demo_files.duplicate_demos(load_tables(spark, root).demo_manifest())
 
 
 def pending_demos(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _empty_if_null(c: str, element: str) -> Column:
 
 
 def report_parts(ge: DataFrame, players: DataFrame, headers: DataFrame,
-                 files: DataFrame) -> dict[str, DataFrame]:
+                 manifest: DataFrame) -> dict[str, DataFrame]:
     """Per-match pieces shared by the report forms, keyed by ``demo_name``."""
     starts = events.match_start_ticks(ge)
     live = events.live_deaths(ge, starts)
@@ -51,7 +51,7 @@ def report_parts(ge: DataFrame, players: DataFrame, headers: DataFrame,
                 f"score_{h}_half"))
         for h in ("first", "second")
     }
-    ids = demo_files.manifest_by_name(demo_files.demo_manifest(files))
+    ids = demo_files.manifest_by_name(manifest)
     maps = headers.groupBy("demo_name").agg(F.first("map_name").alias("match_map"))
     return {"starts": starts, "board": board, "damage": damage, "first": per_half["first"],
             "second": per_half["second"], "ids": ids, "maps": maps}
@@ -63,8 +63,8 @@ def _header_columns(parts: dict[str, DataFrame]) -> DataFrame:
             .join(parts["first"], "demo_name", "left").join(parts["second"], "demo_name", "left"))
 
 
-def match_reports(ge: DataFrame, players: DataFrame, headers: DataFrame, files: DataFrame) -> DataFrame:
-    parts = report_parts(ge, players, headers, files)
+def match_reports(ge: DataFrame, players: DataFrame, headers: DataFrame, manifest: DataFrame) -> DataFrame:
+    parts = report_parts(ge, players, headers, manifest)
     data = parts["board"].groupBy("demo_name").agg(_sorted_structs("steamid", _PLAYER_FIELDS).alias("data"))
     score_t = "struct<winner_starting_side:string,rounds:bigint>"
     player_t = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schemas.SCOREBOARD.fields)
@@ -79,9 +79,9 @@ def _json(c: str | Column) -> Column:
     return F.to_json(F.col(c) if isinstance(c, str) else c, {"ignoreNullFields": "false"})
 
 
-def labelled_reports(ge: DataFrame, players: DataFrame, headers: DataFrame, files: DataFrame) -> DataFrame:
+def labelled_reports(ge: DataFrame, players: DataFrame, headers: DataFrame, manifest: DataFrame) -> DataFrame:
     """Three rows per started match (``kda``, ``damage_health``, ``damage_armor``), JSON text."""
-    parts = report_parts(ge, players, headers, files)
+    parts = report_parts(ge, players, headers, manifest)
     head = _header_columns(parts)
     kda = parts["board"].groupBy("demo_name").agg(_sorted_structs("steamid", _PLAYER_FIELDS).alias("d"))
     dmg = parts["damage"]
@@ -106,7 +106,7 @@ def labelled_reports(ge: DataFrame, players: DataFrame, headers: DataFrame, file
 
 def match_report(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return match_reports(t.game_events, t.players, t.match_headers, t.demo_files)
+    return match_reports(t.game_events, t.players, t.match_headers, t.demo_manifest())
 
 
 def report_json_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def analyze_matches(spark: SparkSession, root: str, out: str | None = None) -> D
     ingested = clean.select(*events.RECORD_COLUMNS).unionByName(quarantined)
     roster = ingest.roster_ingest(spark, root, f"{out}/roster").drop("match_id")
     headers = ingest.header_ingest(spark, root, f"{out}/headers").drop("match_id")
-    reports = labelled_reports(ingested, roster, headers, t.demo_files)
+    reports = labelled_reports(ingested, roster, headers, t.demo_manifest())
     write_json(reports, f"{out}/reports", ["demo_name"])
     return read_json(spark, f"{out}/reports", ANALYSIS_SCHEMA).select(*ANALYSIS_COLUMNS)
 

@@ -49,12 +49,12 @@ def event_table(spark: SparkSession, root: str, event_name: str = schemas.ROUND_
 
 def roster_table(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return ingest.stamped_roster(t.players, t.demo_files)
+    return ingest.stamped_roster(t.players, t.match_ids())
 
 
 def header_table(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return ingest.stamped_headers(t.match_headers, t.demo_files)
+    return ingest.stamped_headers(t.match_headers, t.match_ids())
 
 
 def csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def split_by_event_type(spark: SparkSession, root: str, out: str | None = None)
     """One partitioned write of all events by type; returns rows per written partition."""
     t = load_tables(spark, root)
     out = out or new_output_dir(spark, "split")
-    clean, _ = ingest.clean_events(t.game_events, t.demo_files)
+    clean, _ = ingest.clean_events(t.game_events, t.match_ids())
     write_table(clean, out, ["event_name"])
     return read_table(spark, out).groupBy("event_name").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -80,7 +80,7 @@ def report_json_sink(spark: SparkSession, root: str, out: str | None = None) ->
     """Writes the labelled reports as JSON (nulls kept) and reads them back."""
     out = out or new_output_dir(spark, "report_sink")
     t = load_tables(spark, root)
-    df = report.labelled_reports(t.game_events, t.players, t.match_headers, t.demo_files)
+    df = report.labelled_reports(t.game_events, t.players, t.match_headers, t.demo_manifest())
     write_json(df, out)
     return read_json(spark, out, report.ANALYSIS_SCHEMA)
 
@@ -104,7 +104,7 @@ def drop_zero_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def stamp_match_id(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return ingest.stamp_match_id(t.match_headers.select("demo_name").distinct(), t.demo_files)
+    return ingest.stamp_match_id(t.match_headers.select("demo_name").distinct(), t.match_ids())
 
 
 def prefix_columns(spark: SparkSession, root: str, event_name: str = schemas.ROUND_END_EVENT) -> DataFrame:
@@ -269,6 +269,6 @@ def file_name_parts(spark: SparkSession, root: str) -> DataFrame:
 
 def records_json(spark: SparkSession, root: str) -> DataFrame:
     """The scoreboard of each match as a JSON array of objects (nulls written)."""
-    return report.labelled_reports(*[getattr(load_tables(spark, root), n) for n in
-                                     ("game_events", "players", "match_headers", "demo_files")]).where(
+    t = load_tables(spark, root)
+    return report.labelled_reports(t.game_events, t.players, t.match_headers, t.demo_manifest()).where(
         F.col("report") == "kda").select("demo_name", "data")

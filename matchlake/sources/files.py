@@ -62,6 +62,21 @@ def match_ids(files: DataFrame) -> DataFrame:
     return best.select("demo_name", F.col("b.m").alias("match_id"))
 
 
+def match_id_lookup(files: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """``demo_name -> match_id`` for stamping decoded tables.
+
+    With a written manifest the ``.dem`` names come from it, two small
+    columns, so no file bytes are read again; only files with other names
+    (which the manifest leaves out) are fingerprinted directly. Without one,
+    every file is fingerprinted.
+    """
+    if manifest is None:
+        return match_ids(files)
+    dem = manifest_by_name(manifest).select("demo_name", "match_id")
+    others = match_ids(files.where(~F.col("path").endswith(DEMO_SUFFIX)))
+    return dem.unionByName(others)
+
+
 def manifest_by_name(manifest: DataFrame) -> DataFrame:
     """``demo_name -> (match_id, match_date)`` from the ``.dem`` files, smallest path first."""
     best = manifest.groupBy(F.col("file_name").alias("demo_name")).agg(
@@ -70,14 +85,14 @@ def manifest_by_name(manifest: DataFrame) -> DataFrame:
                        F.col("b.match_date").alias("match_date"))
 
 
-def duplicate_demos(files: DataFrame) -> DataFrame:
+def duplicate_demos(manifest: DataFrame) -> DataFrame:
     """Fingerprints held by two or more demo files, and whether contents differ.
 
-    Contents are compared by SHA-256, so whole files never travel through a
-    shuffle; ``paths`` lists every path of the fingerprint, sorted.
+    Works on the manifest: contents are compared by their SHA-256 digests, so
+    whole files never travel through a shuffle; ``paths`` lists every path of
+    the fingerprint, sorted.
     """
-    m = demo_files_only(files).select("path", crc32_hex("content").alias("match_id"),
-                                      sha256_hex("content").alias("sha256"))
+    m = manifest.select("path", "match_id", "sha256")
     g = m.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("n_files"), F.count_distinct("sha256").alias("n_contents"),
         F.array_sort(F.collect_list("path")).alias("paths"))

@@ -10,7 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.sources.files import demo_manifest, match_id_lookup
+
 TABLE_NAMES = ("demo_files", "server_listing", "players", "match_headers", "game_events")
+# Optional table a folder may hold: the demo manifest written by the manifest jobs.
+MANIFEST_TABLE = "demo_manifest"
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,6 +25,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 @dataclass(frozen=True)
 class MatchTables:
     """Lazy handles on the five input tables of one folder."""
@@ -48,6 +58,22 @@ class MatchTables:
     def game_events(self) -> DataFrame:
         return read_table(self.spark, self.root, "game_events")
 
+    @property
+    def manifest(self) -> DataFrame | None:
+        """The written demo manifest of this folder, if it has one."""
+        if path_exists(self.spark, table_path(self.root, MANIFEST_TABLE)):
+            return read_table(self.spark, self.root, MANIFEST_TABLE)
+        return None
+
+    def demo_manifest(self) -> DataFrame:
+        """The written manifest, or one derived from the landing-folder files (reads their bytes)."""
+        written = self.manifest
+        return written if written is not None else demo_manifest(self.demo_files)
+
+    def match_ids(self) -> DataFrame:
+        """``demo_name -> match_id`` (see ``files.match_id_lookup``)."""
+        return match_id_lookup(self.demo_files, self.manifest)
+
 
 def load_tables(spark: SparkSession, root: str) -> MatchTables:
     return MatchTables(spark, root)

@@ -73,7 +73,7 @@ def _new_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return recs.join(earlier, ["demo_name", "seq"], "left_anti")
 
 
-def event_log_batch_writer(out: str, files: DataFrame):
+def event_log_batch_writer(out: str, ids: DataFrame):
     """``foreachBatch`` function that appends clean and quarantined records of a batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +86,7 @@ def event_log_batch_writer(out: str, files: DataFrame):
                 .where(F.col("batch_id") < batch_id))
         new = _new_records(batch, seen).persist()
         good, bad = events.readable_split(new)
-        stamped = ingest.stamp_match_id(good, files)
+        stamped = ingest.stamp_match_id(good, ids)
         write_table(stamped.withColumn("batch_id", F.lit(batch_id)), f"{out}/events",
                     ["batch_id", "event_name"])
         write_table(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/quarantine", ["batch_id"])
@@ -99,8 +99,8 @@ def _with_batch(schema):
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
-def run_event_log_stream(event_stream: DataFrame, files: DataFrame, out: str, checkpoint: str) -> None:
-    q = (event_stream.writeStream.foreachBatch(event_log_batch_writer(out, files))
+def run_event_log_stream(event_stream: DataFrame, ids: DataFrame, out: str, checkpoint: str) -> None:
+    q = (event_stream.writeStream.foreachBatch(event_log_batch_writer(out, ids))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 
@@ -108,8 +108,8 @@ def run_event_log_stream(event_stream: DataFrame, files: DataFrame, out: str, ch
 def event_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingests decoded batches as they arrive; returns the clean event table."""
     out = out or new_output_dir(spark, "event_stream")
-    files = load_tables(spark, root).demo_files
-    run_event_log_stream(sources.game_event_stream(spark, root), files, out, f"{out}/_checkpoint")
+    ids = load_tables(spark, root).match_ids()
+    run_event_log_stream(sources.game_event_stream(spark, root), ids, out, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/events").select(*ingest.EVENT_COLUMNS)
 
 

@@ -48,7 +48,7 @@ def test_duplicate_and_download_checks_on_built_rows(spark):
         ("a_2026-01-01_10.dem", 3, t), ("b_2026-01-02_11.dem", 10, t), ("b_2026-01-02_11.dem", None, t),
         ("c_2026-01-02_11.dem", 5, t), ("c_2026-01-02_11.dem", 7, t), ("notes.txt", 1, t), ("empty.dem", 4, t),
     ], "file_name string, size bigint, listed_at timestamp")
-    dups = files.duplicate_demos(landing).collect()
+    dups = files.duplicate_demos(files.demo_manifest(landing)).collect()
     assert [(r["n_files"], r["n_contents"], r["collision"], r["paths"]) for r in dups] == [
         (2, 1, False, ["/l/a_2026-01-01_10.dem", "/l/copy/a_2026-01-01_10.dem"])]
     pend = files.pending_demos(listing, landing).collect()
@@ -91,3 +91,21 @@ def test_analysis_reports_parse_to_report_rows(spark, tmp_path):
         assert json.loads(r["data"]) == want
         first = [row.asDict() for row in nested[r["demo_name"]]["score_first_half"]]
         assert json.loads(r["score_first_half"]) == first
+
+
+def test_written_manifest_gives_the_same_ids_and_reports(spark, tmp_path):
+    import shutil
+
+    src = data_dir("odd")
+    root = tmp_path / "tables"
+    root.mkdir()
+    for name in ("demo_files", "server_listing", "players", "match_headers", "game_events"):
+        shutil.copy(f"{src}/{name}.parquet", root / f"{name}.parquet")
+    before = rows_of(ingest.roster_ingest(spark, str(root), str(tmp_path / "r1")))
+    reports_before = rows_of(report.match_report(spark, str(root)))
+    ingest.demo_manifest(spark, str(root), str(root / "demo_manifest.parquet"))
+    from matchlake.sources.tables import load_tables
+
+    assert load_tables(spark, str(root)).manifest is not None
+    assert rows_of(ingest.roster_ingest(spark, str(root), str(tmp_path / "r2"))) == before
+    assert rows_of(report.match_report(spark, str(root))) == reports_before
