@@ -101,8 +101,8 @@ SCOREBOARD_COLUMNS = ["demo_name", "steamid", "name", "user_id", "kill_teammates
 def scoreboard(live: DataFrame, players: DataFrame, starts: DataFrame) -> DataFrame:
     """One line per rostered player of each started match.
 
-    Counts a player never reached stay null (no kills gives null kill
-    columns), as the original report shows them.
+    Counts a player never reached stay null: a player without kills has
+    null kill columns, one never killed has null death columns.
     """
     roster = roster_players(players).join(starts.select("demo_name"), "demo_name", "left_semi")
     sides = roster.where(F.col("steamid") != schemas.NOBODY).select("demo_name", "steamid", "side")
