@@ -10,14 +10,14 @@ comes from two mechanisms:
   ``batch_id`` partition with dynamic overwrite, so a batch replayed after a
   crash replaces its own partial output instead of adding to it.
 
-Records already taken in are recognised by an anti-join on
-(demo_name, seq) against the keys of earlier batches, restricted to the demos
-present in the new batch.
+Records already taken in are recognised by an anti-join on (demo_name, seq)
+against the keys of earlier batches, read only from the hash buckets of the
+demos present in the new batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,32 +65,54 @@ def incremental_demo_ingest(spark: SparkSession, root: str, out: str | None = No
 # ---------------------------------------------------------------- event log
 
 
-def _new_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Earliest copy per key within the batch, minus keys taken in by earlier batches."""
-    recs = events.earliest_records(batch)
-    demos = recs.select("demo_name").distinct()
-    earlier = seen.join(F.broadcast(demos), "demo_name", "left_semi").select("demo_name", "seq")
-    return recs.join(earlier, ["demo_name", "seq"], "left_anti")
+def demo_bucket(buckets: int) -> Column:
+    """Hash bucket of the demo name; partitions the key index and the record log."""
+    return F.pmod(F.xxhash64("demo_name"), F.lit(buckets)).cast("int")
 
 
-def event_log_batch_writer(out: str, ids: DataFrame):
-    """``foreachBatch`` function that appends clean and quarantined records of a batch."""
+def _touched_buckets(records: DataFrame, buckets: int) -> list[int]:
+    """The buckets a batch's demos fall in: at most ``buckets`` small integers."""
+    return sorted(r[0] for r in records.select(demo_bucket(buckets).alias("b")).distinct().collect())
+
+
+def _earlier(spark: SparkSession, path: str, columns: list[str], schema: T.StructType,
+             touched: list[int], batch_id: int, inclusive: bool = False) -> DataFrame:
+    """Rows of earlier batches in the touched buckets; both filters prune partitions."""
+    df = _table_or_empty(spark, path, [*columns, "bucket", "batch_id"], schema)
+    upto = F.col("batch_id") <= batch_id if inclusive else F.col("batch_id") < batch_id
+    return df.where(F.col("bucket").isin(touched) & upto).select(*columns)
+
+
+_KEY_SCHEMA = T.StructType([T.StructField("demo_name", T.StringType()), T.StructField("seq", T.LongType()),
+                            T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+
+
+def event_log_batch_writer(out: str, ids: DataFrame, buckets: int = 512):
+    """``foreachBatch`` function that appends clean and quarantined records of a batch.
+
+    Keys already taken in are looked up in a key index partitioned by
+    (demo bucket, batch); a batch reads only the buckets of its own demos.
+    Everything a batch writes sits in its own ``batch_id`` partitions, so a
+    replayed batch overwrites its partial output.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cols = events.RECORD_COLUMNS
-        empty_schema = schemas.GAME_EVENTS
-        seen = (_table_or_empty(spark, f"{out}/events", [*cols, "batch_id"], _with_batch(empty_schema))
-                .unionByName(_table_or_empty(spark, f"{out}/quarantine", [*cols, "batch_id"],
-                                             _with_batch(empty_schema)))
-                .where(F.col("batch_id") < batch_id))
-        new = _new_records(batch, seen).persist()
-        good, bad = events.readable_split(new)
-        stamped = ingest.stamp_match_id(good, ids)
-        write_table(stamped.withColumn("batch_id", F.lit(batch_id)), f"{out}/events",
-                    ["batch_id", "event_name"])
-        write_table(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/quarantine", ["batch_id"])
-        new.unpersist()
+        recs = events.earliest_records(batch).persist()
+        touched = _touched_buckets(recs, buckets)
+        if touched:
+            earlier = _earlier(spark, f"{out}/_keys", ["demo_name", "seq"], _KEY_SCHEMA, touched, batch_id)
+            new = recs.join(earlier, ["demo_name", "seq"], "left_anti").persist()
+            good, bad = events.readable_split(new)
+            stamped = ingest.stamp_match_id(good, ids)
+            write_table(stamped.withColumn("batch_id", F.lit(batch_id)), f"{out}/events",
+                        ["batch_id", "event_name"])
+            write_table(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/quarantine", ["batch_id"])
+            keys = new.select("demo_name", "seq", demo_bucket(buckets).alias("bucket"),
+                              F.lit(batch_id).cast("long").alias("batch_id"))
+            write_table(keys, f"{out}/_keys", ["bucket", "batch_id"])
+            new.unpersist()
+        recs.unpersist()
 
     return write
 
@@ -121,29 +143,32 @@ _SCOREBOARD_EVENTS = [schemas.DEATH_EVENT, schemas.MATCH_START_EVENT]
 def scoreboard_batch_writer(out: str, players: DataFrame, buckets: int):
     """``foreachBatch`` function keeping the scoreboard of every touched match current.
 
-    New kill and start-marker records are appended to a record log; every
-    match in a hash bucket touched by the batch is recomputed from the log and
-    the bucket's partition of the scoreboard table is replaced.
+    New kill and start-marker records go to a record log partitioned by
+    (demo bucket, batch); every match in a bucket touched by the batch is
+    recomputed from that bucket's log and the bucket's partition of the
+    scoreboard table is replaced. Only the touched buckets are read.
     """
+    log_schema = T.StructType([*schemas.GAME_EVENTS.fields, T.StructField("bucket", T.IntegerType()),
+                               T.StructField("batch_id", T.LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = events.RECORD_COLUMNS
         log_path = f"{out}/log"
-        seen = (_table_or_empty(spark, log_path, [*cols, "batch_id"], _with_batch(schemas.GAME_EVENTS))
-                .where(F.col("batch_id") < batch_id))
-        relevant = batch.where(F.col("event_name").isin(_SCOREBOARD_EVENTS))
-        new = _new_records(relevant, seen)
-        write_table(new.withColumn("batch_id", F.lit(batch_id)), log_path, ["batch_id"])
-        log = spark.read.parquet(log_path).where(F.col("batch_id") <= batch_id).select(*cols)
-        bucket = F.pmod(F.xxhash64("demo_name"), F.lit(buckets))
-        touched = new.select(bucket.alias("bucket")).distinct()
-        in_touched = log.withColumn("bucket", bucket).join(F.broadcast(touched), "bucket", "left_semi")
-        if in_touched.isEmpty():
+        recs = events.earliest_records(batch, _SCOREBOARD_EVENTS).persist()
+        touched = _touched_buckets(recs, buckets)
+        if not touched:
+            recs.unpersist()
             return
-        starts = events.match_start_ticks(in_touched)
-        board = combat.scoreboard(events.live_deaths(in_touched, starts), players, starts)
-        write_table(board.withColumn("bucket", bucket), f"{out}/scoreboard", ["bucket"])
+        earlier = _earlier(spark, log_path, ["demo_name", "seq"], log_schema, touched, batch_id)
+        new = recs.join(earlier, ["demo_name", "seq"], "left_anti")
+        write_table(new.withColumn("bucket", demo_bucket(buckets))
+                    .withColumn("batch_id", F.lit(batch_id).cast("long")), log_path, ["bucket", "batch_id"])
+        recs.unpersist()
+        log = _earlier(spark, log_path, cols, log_schema, touched, batch_id, inclusive=True)
+        starts = events.match_start_ticks(log)
+        board = combat.scoreboard(events.live_deaths(log, starts), players, starts)
+        write_table(board.withColumn("bucket", demo_bucket(buckets)), f"{out}/scoreboard", ["bucket"])
 
     return write
 
