@@ -17,7 +17,7 @@ from matchlake.operators import combat, events, rounds
 from matchlake.plans import ingest
 from matchlake.session import new_output_dir
 from matchlake.sources import files as demo_files
-from matchlake.sources.sinks import read_json, read_table, write_json
+from matchlake.sources.sinks import read_json, read_table, write_json_replacing
 from matchlake.sources.tables import load_tables
 
 REPORT_COLUMNS = ["match_id", "demo_name", "match_map", "match_date", "score_first_half",
@@ -110,12 +110,13 @@ def match_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_json_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes match reports as JSON Lines (one folder per match) and reads them back.
+    """Writes match reports as JSON Lines and reads them back.
 
-    Writing a match again replaces that match's folder only.
+    Files are partitioned by a hash bucket of the demo name; writing a match
+    again replaces that match's reports only.
     """
     out = out or new_output_dir(spark, "reports")
-    write_json(match_report(spark, root), out, ["demo_name"])
+    write_json_replacing(match_report(spark, root), out, schemas.MATCH_REPORT)
     return read_json(spark, out, schemas.MATCH_REPORT).select(*REPORT_COLUMNS)
 
 
@@ -124,8 +125,8 @@ def analyze_matches(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Reports are computed from the ingested tables (clean and quarantined
     records together, so an unreadable round still holds its round number)
-    and written as JSON Lines, one folder per match; rerunning a match
-    replaces its folder. A match without a start marker gets no report and
+    and written as JSON Lines in hash buckets of the demo name; rerunning a
+    match replaces its reports. A match without a start marker gets no report and
     does not stop the others.
     """
     out = out or new_output_dir(spark, "analysis")
@@ -136,7 +137,7 @@ def analyze_matches(spark: SparkSession, root: str, out: str | None = None) -> D
     roster = ingest.roster_ingest(spark, root, f"{out}/roster").drop("match_id")
     headers = ingest.header_ingest(spark, root, f"{out}/headers").drop("match_id")
     reports = labelled_reports(ingested, roster, headers, t.demo_manifest())
-    write_json(reports, f"{out}/reports", ["demo_name"])
+    write_json_replacing(reports, f"{out}/reports", ANALYSIS_SCHEMA)
     return read_json(spark, f"{out}/reports", ANALYSIS_SCHEMA).select(*ANALYSIS_COLUMNS)
 
 

@@ -10,8 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlake.session import shared_dir
+from matchlake.sources.tables import path_exists
+
 # CSV options that keep text exactly: no whitespace trimming, quotes escaped
 # by doubling, and an empty string written as "" so it differs from null.
 CSV_WRITE = {
@@ -57,3 +61,26 @@ def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> st
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
+
+
+def write_json_replacing(df: DataFrame, path: str, schema: T.StructType, key: str = "demo_name",
+                         buckets: int = 256) -> str:
+    """JSON Lines in ``buckets`` hash partitions of ``key``; rows of the written keys are replaced.
+
+    Rows of other keys that share a touched bucket are read back and written
+    again with the new rows (materialised in the checkpoint folder first, so
+    nothing is read from a partition while it is being replaced). Untouched
+    buckets are not read or rewritten.
+    """
+    spark = df.sparkSession
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    new = df.withColumn("bucket", bucket)
+    if path_exists(spark, path):
+        touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
+        stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+        old = spark.read.schema(stored).json(path).where(F.col("bucket").isin(touched))
+        kept = old.join(df.select(key).distinct(), key, "left_anti")
+        shared_dir(spark)
+        new = new.unionByName(kept.select(*new.columns)).checkpoint(eager=True)
+    write_json(new, path, ["bucket"])
+    return path

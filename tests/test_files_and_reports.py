@@ -109,3 +109,20 @@ def test_written_manifest_gives_the_same_ids_and_reports(spark, tmp_path):
     assert load_tables(spark, str(root)).manifest is not None
     assert rows_of(ingest.roster_ingest(spark, str(root), str(tmp_path / "r2"))) == before
     assert rows_of(report.match_report(spark, str(root))) == reports_before
+
+
+def test_rewriting_some_keys_keeps_the_others(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from matchlake.sources.sinks import read_json, write_json_replacing
+
+    schema = T.StructType([T.StructField("demo_name", T.StringType()), T.StructField("v", T.LongType())])
+    out = str(tmp_path / "j")
+    first = spark.createDataFrame([(f"d{i}.dem", i) for i in range(40)], schema)
+    write_json_replacing(first, out, schema, buckets=8)
+    again = spark.createDataFrame([("d3.dem", 300), ("d17.dem", 1700), ("new.dem", 5)], schema)
+    write_json_replacing(again, out, schema, buckets=8)
+    got = {r["demo_name"]: r["v"] for r in read_json(spark, out, schema).collect()}
+    want = {f"d{i}.dem": i for i in range(40)}
+    want.update({"d3.dem": 300, "d17.dem": 1700, "new.dem": 5})
+    assert got == want
