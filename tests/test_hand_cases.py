@@ -1,7 +1,6 @@
 """Hand-computed cases for the scoreboard, damage, weapons, half scores and pruning rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import events_df, pid, players_df
 from matchlake.operators import combat, events, profile, rounds
