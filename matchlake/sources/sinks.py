@@ -1,8 +1,9 @@
 """Writers for tables, CSV exchange files and JSON reports.
 
-All writers overwrite only the partitions present in the data they write
-(dynamic partition overwrite), so rerunning one batch or one match replaces
-exactly its own output.
+Partitioned writers overwrite only the partitions present in the data they
+write (dynamic partition overwrite), so rerunning one batch or one match
+replaces exactly its own output; writers without partitions never replace
+an existing folder.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ CSV_WRITE = {
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str]):
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return w.partitionBy(*partition_by) if partition_by else w
+    """Partitioned writes replace only the partitions present in ``df``; a write
+    without partitions never replaces anything and fails if the folder exists."""
+    if not partition_by:
+        return df.write.mode("errorifexists")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
