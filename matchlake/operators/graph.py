@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.operators.components import connected_components
 from matchlake.session import shared_dir
 
 
@@ -20,30 +21,17 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def roster_communities(players: DataFrame, max_iterations: int = 100) -> DataFrame:
+def roster_communities(players: DataFrame) -> DataFrame:
     """Connected components of players linked by sharing a match roster.
 
-    Works on the bipartite player-match graph, so no player pairs are ever
-    formed: each round a match takes the smallest label of its players and
-    each player the smallest label of its matches. Labels start as the
-    player's own steamid, so the final label is the component's smallest id.
+    Each match links its players to the one with the smallest id, so no player
+    pairs are ever formed. A community is named by its smallest id.
     """
-    edges = (players.where(F.col("steamid") != schemas.NOBODY)
-             .select("demo_name", "steamid").distinct())
-    edges = _cut(edges)
-    labels = _cut(edges.select("steamid").distinct().withColumn("community", F.col("steamid")))
-    for _ in range(max_iterations):
-        match_label = (edges.join(labels, "steamid").groupBy("demo_name")
-                       .agg(F.min("community").alias("m")))
-        proposed = (edges.join(match_label, "demo_name").groupBy("steamid")
-                    .agg(F.min("m").alias("m")))
-        updated = _cut(labels.join(proposed, "steamid", "left").select(
-            "steamid", F.least("community", F.coalesce("m", "community")).alias("community"),
-            (F.coalesce(F.col("m"), F.col("community")) < F.col("community")).alias("_changed")))
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    roster = players.where(F.col("steamid") != schemas.NOBODY).select("demo_name", "steamid")
+    hubs = roster.groupBy("demo_name").agg(F.min("steamid").alias("hub"))
+    labels = connected_components(roster.join(hubs, "demo_name"), "steamid", "hub").select(
+        F.col("node").alias("steamid"), F.col("component").alias("community"))
+    labels = _cut(labels)
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
     return labels.join(sizes, "community").select("steamid", "community", "members")
 
@@ -82,5 +70,5 @@ def weighted_pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping
                             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))).first()
         scores = nxt.drop("_old")
         if delta < tol:
-            break
-    return scores.select(F.col("id").alias("steamid"), "score")
+            return scores.select(F.col("id").alias("steamid"), "score")
+    raise RuntimeError(f"the rank still changes by {delta} after {max_iterations} rounds")

@@ -4,6 +4,7 @@ import numpy as np
 
 from builders import players_df
 from matchlake.operators import graph
+from matchlake.operators.components import connected_components
 
 
 def test_communities_are_components(spark):
@@ -35,3 +36,20 @@ def test_weighted_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-8
     for v in ids:
         assert abs(got[v] - s[idx[v]]) < 1e-8
+
+
+def test_long_chain_is_one_community(spark):
+    rows = [r for i in range(1000) for r in ((f"m{i}", 1000 + (i * 8) % 1001, "a", 1, "T"), (f"m{i}", 1000 + ((i + 1) * 8) % 1001, "b", 2, "CT"))]
+    out = graph.roster_communities(players_df(spark, rows)).collect()
+    assert {(r["community"], r["members"]) for r in out} == {(1000, 1001)}
+
+
+def test_components_of_random_graphs(spark):
+    rng = np.random.default_rng(3)
+    edges = [tuple(map(int, e)) for e in rng.integers(0, 400, (300, 2))] + [(7, 7), (None, 3)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "x long, y long"), "x", "y").collect()}
+    label = {n: n for e in edges[:-1] for n in e}
+    for _ in label:
+        for x, y in edges[:-1]:
+            label[x] = label[y] = min(label[x], label[y])
+    assert found == label
