@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from builders import ODD_TEXTS, documents
+from corpus_builders import ODD_TEXTS, documents
 from matchlake.llm import decontamination as d
 
 ITEM = "One two three four five six seven eight nine ten eleven TWELVE."

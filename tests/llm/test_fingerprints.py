@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from builders import ODD_TEXTS, documents
+from corpus_builders import ODD_TEXTS, documents
 from matchlake.llm.fingerprints import fingerprint_robustness, fingerprints, likeness
 
 

@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
-from builders import ODD_TEXTS, documents
+from corpus_builders import ODD_TEXTS, documents
 from matchlake.llm.packing import WordwiseEncoder, best_fit, pack_documents
 from tokenizers import Tokenizer
 
