@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontamination, fingerprints, packing, secrets, warc
+from matchlake.llm import decontamination, fingerprints, packing, secrets, similarity, substrings, warc
 from matchlake.session import new_output_dir
 from matchlake.sources.tables import read_table
 
@@ -20,6 +20,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles."""
+    return similarity.similar_documents(read_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that an earlier document's passages cover."""
+    return substrings.removal_report(read_table(spark, folder, "documents"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document."""
     return secrets.scan_secrets(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
