@@ -7,11 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontamination, fingerprints, packing, secrets, similarity, substrings, warc
+from matchlake.llm import decontamination, fingerprints, lines, packing, quality, secrets, similarity, substrings, toxicity, warc
 from matchlake.session import new_output_dir
 from matchlake.sources.tables import read_table
 
 
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of lines removed from every document because an earlier one has them."""
+    return lines.line_report(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with the held-out ones marked."""
+    return toxicity.held_out_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good."""
+    return quality.document_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where("quality = 1"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives and list what reading them back gives."""
     archives = warc.write_archives(read_table(spark, folder, "pages"), new_output_dir(spark, "warc"))
