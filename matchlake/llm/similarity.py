@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.blobs import by_range, pack, unpack
+from matchlake.llm.id_filter import likely_in
 from matchlake.llm.ranges import default_blocks
 from matchlake.llm.storage import saved
 from matchlake.llm.words import SPACED_LOWER, mix, split_words, text_chunks, window_hashes, windows
@@ -126,9 +127,14 @@ def _shared_parts(table: pa.Table) -> pa.Table:
 
 def _tokens(size: int):
     def tokens(batches):
+        doc_id, held = None, b""
         for batch in batches:
-            sets = [s.tobytes() for _, chunk in text_chunks(batch.column("text").to_pylist()) for s in shingle_sets(chunk, size)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("set_id"), batch.column("copies"), batch.column("group"), pa.array(sets, pa.binary())], names=["doc_id", "set_id", "copies", "group", "tokens"])
+            sets = []
+            for own, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                if own != doc_id:  # the rows of a document follow one another
+                    doc_id, held = own, next(shingle_sets([text], size)).tobytes()
+                sets.append(held)
+            yield batch.drop_columns(["text"]).append_column("tokens", pa.array(sets, pa.binary()))
     return tokens
 
 
@@ -138,7 +144,7 @@ class TokenGroup:
     def __init__(self, members: list[np.ndarray]):
         tokens = np.concatenate(members)
         order = np.argsort(tokens, kind="stable")
-        self.holders = np.repeat(np.arange(len(members)), [len(m) for m in members])[order]
+        self.holders = np.repeat(np.arange(len(members), dtype=np.int32), [len(m) for m in members])[order]
         self.union, first = np.unique(tokens[order], return_index=True)
         self.first = np.append(first, len(tokens))
         self.sizes = np.array([len(m) for m in members])
@@ -149,22 +155,25 @@ class TokenGroup:
         at = at[self.union[at] == tokens]
         if 100 * len(at) < percent * len(tokens):
             return np.zeros(0, np.int64)
-        start, n = self.first[at], self.first[at + 1] - self.first[at]
-        holders = self.holders[np.repeat(start - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())]
-        overlap = np.bincount(holders, minlength=len(self.sizes))
+        overlap = np.zeros(len(self.sizes), np.int64)
+        for some in np.split(at, range(4096, len(at), 4096)):
+            start, n = self.first[some], self.first[some + 1] - self.first[some]
+            holders = self.holders[np.repeat(start - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())]
+            overlap += np.bincount(holders, minlength=len(self.sizes))
         return np.flatnonzero(100 * overlap >= percent * (self.sizes + len(tokens) - overlap))
 
 
 def _links(percent: int):
-    def links(members: pa.Table, queries: pa.Table) -> pa.Table:
+    def links(visits: pa.Table) -> pa.Table:
+        asks = visits.column("asks").to_numpy()
+        members, queries = visits.filter(~asks), visits.filter(asks)
         out: list[tuple[int, int | None, int]] = []
         if members.num_rows and queries.num_rows:
             ids, copies = members.column("doc_id").to_numpy(), members.column("copies").to_numpy()
-            sets = [np.frombuffer(t, np.uint64) for t in members.column("tokens").to_pylist()]
-            group, label = TokenGroup(sets), np.arange(len(ids))
-            found = np.zeros(len(ids), np.int64)
+            group = TokenGroup([np.frombuffer(t, np.uint64) for t in members.column("tokens").to_pylist()])
+            label, found = np.arange(len(ids)), np.zeros(len(ids), np.int64)
             place = {int(d): i for i, d in enumerate(ids)}
-            for doc_id, n, tokens in zip(*(queries.column(f"asking_{c}").to_pylist() for c in ("doc_id", "copies", "tokens"))):
+            for doc_id, n, tokens in zip(*(queries.column(c).to_pylist() for c in ("doc_id", "copies", "tokens"))):
                 own = place.get(doc_id)
                 near = group.linked(np.frombuffer(tokens, np.uint64), percent)
                 if own is not None:
@@ -197,25 +206,26 @@ def similar_documents(docs: DataFrame, size: int, percent: int, task_tokens: int
     sets = saved(docs.mapInArrow(_sets(size), "doc_id long, n_shingles long, set_id long"), "shingle-sets")
     shared = saved(docs.select("text").mapInArrow(_parts(size, percent, ranges), "part int, hashes binary, owners binary")
                    .repartition(ranges, "part").groupBy("part").applyInArrow(_shared_parts, "shared long, set_id long"), "shared-parts")
-    firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"))
 
     nearest = shared.groupBy("shared").agg(F.min("set_id").alias("lead"))
     leads = shared.join(nearest, "shared").groupBy("set_id").agg(F.min("lead").alias("lead"))
     members = saved(leads.join(firsts, "set_id").repartitionByRange("lead", "set_id").sortWithinPartitions("lead", "set_id")
-                    .select("set_id", F.col("first").alias("doc_id"), "copies", F.shiftright(F.monotonically_increasing_id(), 7).alias("group")), "set-groups")
-    tokens = saved(docs.join(members, "doc_id").select("doc_id", "set_id", "copies", "group", "text")
-                   .mapInArrow(_tokens(size), "doc_id long, set_id long, copies long, group long, tokens binary"), "set-tokens")
+                    .select("set_id", F.col("first").alias("doc_id"), "copies", "n_shingles", F.shiftright(F.monotonically_increasing_id(), 7).alias("group")), "set-groups")
 
     placed = shared.join(members.select("set_id", "group"), "set_id")
     visits = (placed.join(placed.select("shared", F.col("group").alias("visited")).distinct(), "shared")
               .where("group <= visited").select("set_id", "visited").distinct())
-    queries = saved(visits.join(sets.where("set_id is not null").groupBy("set_id").agg(F.max("n_shingles").alias("n_shingles")), "set_id"), "group-visits")
-    tasks = queries.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / task_tokens).cast("int").alias("tasks"))
-    asked = (queries.join(tasks, "visited").select("set_id", "visited", F.pmod(F.xxhash64("set_id"), F.col("tasks")).cast("int").alias("task"))
-             .join(tokens.select("set_id", *(F.col(c).alias(f"asking_{c}") for c in ("doc_id", "copies", "tokens"))), "set_id"))
-    opened = (tokens.join(tasks.withColumnRenamed("visited", "group"), "group")
-              .select(F.col("group").alias("visited"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), "doc_id", "copies", "tokens"))
-    links = saved(opened.groupBy("visited", "task").cogroup(asked.groupBy("visited", "task")).applyInArrow(_links(percent), "a long, b long, n long"), "links")
+    asking = saved(visits.join(members, "set_id").select("doc_id", "copies", "n_shingles", "visited"), "group-visits")
+    tasks = asking.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / task_tokens).cast("int").alias("tasks"))
+    roles = asking.join(tasks, "visited").select(
+        "doc_id", "copies", "visited", F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int").alias("task"), F.lit(True).alias("asks")
+    ).unionByName(members.withColumnRenamed("group", "visited").join(tasks, "visited").select(
+        "doc_id", "copies", "visited", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks")))
+    # Sorted by document, so that the shingles of a text are made once for all its roles.
+    texts = likely_in(docs, members, "doc_id").join(roles.hint("merge"), "doc_id").select("doc_id", "copies", "visited", "task", "asks", "text")
+    links = saved(texts.mapInArrow(_tokens(size), "doc_id long, copies long, visited long, task int, asks boolean, tokens binary")
+                  .groupBy("visited", "task").applyInArrow(_links(percent), "a long, b long, n long"), "links")
 
     components = connected_components(links.where("b is not null"), "a", "b").withColumnRenamed("node", "first")
     counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
