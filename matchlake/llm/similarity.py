@@ -10,18 +10,21 @@ documents whose sets are similar enough, in four steps:
 2. Groups. Sets that share parts are sorted next to each other and cut into
    small groups. Each group stores its members' tokens, sorted: the group's
    token union with the members that hold each token.
-3. Bounds. A set is compared with a group only if it shares a part with a
-   member. Its overlap with the token union bounds its overlap with any member;
-   a group whose bound is too small stays closed.
+3. Bounds. A set is compared with a group only if it has as many parts in common
+   with the members as it would have with a similar set. Its overlap with the
+   token union bounds its overlap with any member; a group whose bound is too
+   small stays closed.
 4. Links. In an open group the exact overlap with every member is counted. The
    task returns the number of links, and of the links themselves only as many as
    connect what is linked. Components of these are components of all links.
 
 Step 1 misses no pair: for sets of up to ``b`` tokens with similarity of at least
 ``percent``, at most ``d = 2b(100 - percent)/(100 + percent)`` tokens are in one
-set only, so of ``d + 2`` parts two or more agree. A set with two or more empty
-parts sends those too, so that agreement on empty parts counts. Set sizes are
-grouped in overlapping classes, since the number of parts depends on size.
+set only, so at most ``d`` parts differ. There are ``4d/3 + 2`` parts; those that
+a set fills, less ``d``, are the least it shares with a similar set. A set that
+fills too few for this bound sends its empty parts too, so that agreement on them
+counts. Set sizes are grouped in overlapping classes, since the number of parts
+depends on size.
 
 Defined results: documents without words have no set, size 0 and no links;
 texts of fewer words than an n-gram are one n-gram; repeated rows are linked to
@@ -60,9 +63,12 @@ def set_id(tokens: np.ndarray) -> int:
     return int(mix(tokens).sum(dtype=np.uint64).view(np.int64))
 
 
-def part_hashes(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each part of a set, in every size class that the set belongs to."""
-    n, share, out = len(tokens), percent / 100, []
+def part_hashes(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """One hash for each part of a set, in every size class that the set belongs to.
+
+    Also returns how many of them any similar set has in common with it, at least.
+    """
+    n, share, out, needs = len(tokens), percent / 100, [], []
     low = percent / (100 - percent)  # smaller sets are similar to equal sets only
     scrambled = mix(tokens)
     number = 0
@@ -70,22 +76,25 @@ def part_hashes(tokens: np.ndarray, percent: int) -> np.ndarray:
         high = low * GROWTH
         if n <= high / share + 1e-6:
             differing = int((high + high / share) * (100 - percent) / (100 + percent) + 1e-6)
-            parts = np.uint64(differing + 2)
-            part = (tokens >> np.uint64(32)) * parts >> np.uint64(32)
+            parts = differing + 2 + differing // 3
+            part = (tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
-            sums = np.zeros(int(parts), np.uint64)
+            sums = np.zeros(parts, np.uint64)
             sums[part[first]] = np.add.reduceat(scrambled, first)
-            sent = np.arange(int(parts)) if int(parts) - len(first) > 1 else part[first].astype(np.int64)
+            need = len(first) - differing
+            sent = np.arange(parts) if need < 1 else part[first].astype(np.int64)
+            needs.append(max(1, need))
             out.append(mix(mix(sums[sent]) + sent.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number)))
         low, number = high, number + 1
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    return (np.concatenate(out), min(needs)) if out else (np.zeros(0, np.uint64), 1)
 
 
-def _sets(size: int):
+def _sets(size: int, percent: int):
     def sets(batches):
         for batch in batches:
-            found = [(len(s), set_id(s) if len(s) else None) for _, chunk in text_chunks(batch.column("text").to_pylist()) for s in shingle_sets(chunk, size)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.int64())], names=["doc_id", "n_shingles", "set_id"])
+            found = [(len(s), set_id(s) if len(s) else None, part_hashes(s, percent)[1]) for _, chunk in text_chunks(batch.column("text").to_pylist()) for s in shingle_sets(chunk, size)]
+            columns = list(zip(*found)) or [[], [], []]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)], names=["doc_id", "n_shingles", "set_id", "need"])
     return sets
 
 
@@ -98,7 +107,7 @@ def _parts(size: int, percent: int, ranges: int):
                     for tokens in shingle_sets(texts, size):
                         if len(tokens) and (own := set_id(tokens)) not in seen:
                             seen.add(own)
-                            hashes.append(part_hashes(tokens, percent))
+                            hashes.append(part_hashes(tokens, percent)[0])
                             owners.append(np.full(len(hashes[-1]), own, np.int64))
                 if not hashes:
                     continue
@@ -203,20 +212,24 @@ def similar_documents(docs: DataFrame, size: int, percent: int, task_tokens: int
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where("doc_id is not null")
     ranges = default_blocks(docs)
-    sets = saved(docs.mapInArrow(_sets(size), "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+    sets = saved(docs.mapInArrow(_sets(size, percent), "doc_id long, n_shingles long, set_id long, need long"), "shingle-sets")
     shared = saved(docs.select("text").mapInArrow(_parts(size, percent, ranges), "part int, hashes binary, owners binary")
                    .repartition(ranges, "part").groupBy("part").applyInArrow(_shared_parts, "shared long, set_id long"), "shared-parts")
-    firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"))
+    firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"), F.max("need").alias("need"))
 
+    # A set that shares fewer parts with all others than a similar set would share is out.
+    able = shared.groupBy("set_id").agg(F.count("*").alias("n")).join(firsts, "set_id").where("n >= need").select("set_id")
+    shared = saved(shared.join(able, "set_id"), "able-parts")
     nearest = shared.groupBy("shared").agg(F.min("set_id").alias("lead"))
     leads = shared.join(nearest, "shared").groupBy("set_id").agg(F.min("lead").alias("lead"))
     members = saved(leads.join(firsts, "set_id").repartitionByRange("lead", "set_id").sortWithinPartitions("lead", "set_id")
-                    .select("set_id", F.col("first").alias("doc_id"), "copies", "n_shingles", F.shiftright(F.monotonically_increasing_id(), 7).alias("group")), "set-groups")
+                    .select("set_id", F.col("first").alias("doc_id"), "copies", "n_shingles", "need", F.shiftright(F.monotonically_increasing_id(), 7).alias("group")), "set-groups")
 
     placed = shared.join(members.select("set_id", "group"), "set_id")
-    visits = (placed.join(placed.select("shared", F.col("group").alias("visited")).distinct(), "shared")
-              .where("group <= visited").select("set_id", "visited").distinct())
-    asking = saved(visits.join(members, "set_id").select("doc_id", "copies", "n_shingles", "visited"), "group-visits")
+    held = placed.groupBy("shared", F.col("group").alias("visited")).agg(F.count("*").alias("holders"))
+    visits = (placed.join(held, "shared").where("group < visited or group = visited and holders > 1")
+              .groupBy("set_id", "visited").agg(F.count("*").alias("n")))
+    asking = saved(visits.join(members, "set_id").where("n >= need").select("doc_id", "copies", "n_shingles", "visited"), "group-visits")
     tasks = asking.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / task_tokens).cast("int").alias("tasks"))
     roles = asking.join(tasks, "visited").select(
         "doc_id", "copies", "visited", F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int").alias("task"), F.lit(True).alias("asks")
