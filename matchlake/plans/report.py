@@ -132,7 +132,7 @@ def analyze_matches(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or new_output_dir(spark, "analysis")
     t = load_tables(spark, root)
     clean = ingest.event_log_ingest(spark, root, f"{out}/ingest")
-    quarantined = read_table(spark, f"{out}/ingest/quarantine").select(*events.RECORD_COLUMNS)
+    quarantined = read_table(spark, f"{out}/ingest/quarantine", t.game_events.schema).select(*events.RECORD_COLUMNS)
     ingested = clean.select(*events.RECORD_COLUMNS).unionByName(quarantined)
     roster = ingest.roster_ingest(spark, root, f"{out}/roster").drop("match_id")
     headers = ingest.header_ingest(spark, root, f"{out}/headers").drop("match_id")

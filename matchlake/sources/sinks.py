@@ -67,9 +67,9 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
-def write_json_replacing(df: DataFrame, path: str, schema: T.StructType, key: str = "demo_name",
-                         buckets: int = 256) -> str:
-    """JSON Lines in ``buckets`` hash partitions of ``key``; rows of the written keys are replaced.
+def write_replacing(df: DataFrame, path: str, schema: T.StructType, file_format: str = "parquet",
+                    key: str = "demo_name", buckets: int = 256) -> str:
+    """A table in ``buckets`` hash partitions of ``key``; rows of the written keys are replaced.
 
     Rows of other keys that share a touched bucket are read back and written
     again with the new rows (materialised in the checkpoint folder first, so
@@ -80,11 +80,17 @@ def write_json_replacing(df: DataFrame, path: str, schema: T.StructType, key: st
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
     new = df.withColumn("bucket", bucket)
     if path_exists(spark, path):
+        shared_dir(spark)
+        new = new.checkpoint(eager=True)
         touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
         stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
-        old = spark.read.schema(stored).json(path).where(F.col("bucket").isin(touched))
-        kept = old.join(df.select(key).distinct(), key, "left_anti")
-        shared_dir(spark)
+        old = spark.read.schema(stored).format(file_format).load(path).where(F.col("bucket").isin(touched))
+        kept = old.join(new.select(key).distinct(), key, "left_anti")
         new = new.unionByName(kept.select(*new.columns)).checkpoint(eager=True)
-    write_json(new, path, ["bucket"])
+    (write_json if file_format == "json" else write_table)(new, path, ["bucket"])
     return path
+
+
+def write_json_replacing(df: DataFrame, path: str, schema: T.StructType) -> str:
+    """JSON Lines in hash partitions of the demo name; written matches are replaced."""
+    return write_replacing(df, path, schema, "json")
