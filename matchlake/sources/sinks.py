@@ -91,6 +91,7 @@ def write_replacing(df: DataFrame, path: str, schema: T.StructType, file_format:
     return path
 
 
-def write_json_replacing(df: DataFrame, path: str, schema: T.StructType) -> str:
-    """JSON Lines in hash partitions of the demo name; written matches are replaced."""
-    return write_replacing(df, path, schema, "json")
+def write_json_replacing(df: DataFrame, path: str, schema: T.StructType, key: str = "demo_name",
+                         buckets: int = 256) -> str:
+    """JSON Lines in hash partitions of ``key``; rows of the written keys are replaced."""
+    return write_replacing(df, path, schema, "json", key, buckets)
