@@ -5,10 +5,10 @@ from matchlake.functions.columns import (
     cap_hit,
     crc32_hex,
     date_slice,
-    event_fields,
+    with_event_fields,
     file_name,
     is_json_object,
-    json_fields,
+    with_json_fields,
     parse_date,
     sha256_hex,
     side_label,
@@ -16,6 +16,6 @@ from matchlake.functions.columns import (
 )
 
 __all__ = [
-    "STRICT_JSON", "cap_hit", "crc32_hex", "date_slice", "event_fields", "file_name",
-    "is_json_object", "json_fields", "parse_date", "sha256_hex", "side_label", "strip_suffix",
+    "STRICT_JSON", "cap_hit", "crc32_hex", "date_slice", "with_event_fields", "file_name",
+    "is_json_object", "with_json_fields", "parse_date", "sha256_hex", "side_label", "strip_suffix",
 ]

@@ -3,7 +3,7 @@ so they run inside whole-stage code generation with no Python in the data path."
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,37 +84,40 @@ def side_label(winner: str | Column, half: str | Column) -> Column:
              .when(~first & (w == schemas.SIDE_CT), "t"))
 
 
-def json_fields(attrs: str | Column, schema: T.StructType) -> Column:
-    """Parses a JSON object into a struct of declared fields.
+def _in_array(attrs: str | Column) -> Column:
+    """The text as the first of two array items: any text after its object breaks the array or adds items."""
+    return F.concat(F.lit("["), _c(attrs), F.lit(",{}]"))
 
-    A missing key, a JSON null, a value of another JSON type or text that is
-    not valid JSON gives null for the field; integers are exact (no double
-    round trip), so 17-digit player ids survive.
+
+def with_json_fields(df: DataFrame, schema: T.StructType, attrs: str = "attrs", name: str = "_f") -> DataFrame:
+    """Adds the declared fields of a JSON object as a struct column ``name``.
+
+    A missing key, a JSON null or a value of another JSON type gives null for
+    the field; text that is not exactly one JSON object gives null for the
+    struct. Integers are exact (no double round trip), so 17-digit player ids
+    survive. Text fields are read as variants first, since the JSON reader
+    turns numbers and objects into text.
     """
-    return F.from_json(_c(attrs), schema, STRICT_JSON)
+    is_text = lambda f: isinstance(f.dataType, T.StringType)
+    read = T.StructType([T.StructField(f.name, T.VariantType() if is_text(f) else f.dataType) for f in schema.fields])
+    parsed = df.withColumn(name, F.from_json(_in_array(attrs), T.ArrayType(read), STRICT_JSON))
+
+    def value(f: T.StructField) -> Column:
+        v = F.col(name)[0][f.name]
+        return (F.when(F.schema_of_variant(v) == "STRING", v.cast("string")) if is_text(f) else v).alias(f.name)
 
+    return parsed.withColumn(name, F.when(F.size(name) == 2, F.struct(*[value(f) for f in schema.fields])))
 
-def event_fields(attrs: str | Column, event_name: str, names: list[str] | None = None) -> Column:
-    """Struct of the declared fields of ``event_name`` (optionally only ``names``)."""
+
+def with_event_fields(df: DataFrame, event_name: str, names: list[str] | None = None) -> DataFrame:
+    """Adds ``_f``, the declared fields of ``event_name`` (optionally only ``names``) read from ``attrs``."""
     schema = schemas.EVENT_FIELDS[event_name]
     if names is not None:
         schema = T.StructType([f for f in schema.fields if f.name in names])
-    return json_fields(attrs, schema)
+    return with_json_fields(df, schema)
 
 
 def is_json_object(attrs: str | Column) -> Column:
-    """True when the text is exactly one JSON object under strict JSON (RFC 8259).
-
-    ``try_parse_json`` rejects single quotes, comments and bad numbers but stops
-    after the first value. Wrapping the text as ``[text]`` and as
-    ``{"v": text}`` makes trailing text fail one of the two parses: text after
-    the object would have to begin with ``]`` or ``,`` for the first and with
-    ``}`` or ``,`` for the second, and after a comma an array wants a value
-    where an object wants a quoted key and a colon. Objects with a repeated key
-    are also rejected.
-    """
-    c = _c(attrs)
-    wrapped_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    wrapped_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
-    return F.coalesce(c.rlike(r"^[ \t\n\r]*\{")
-                      & wrapped_array.isNotNull() & wrapped_object.isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object under strict JSON (RFC 8259); keys may repeat."""
+    items = F.from_json(_in_array(attrs), "array<map<string,string>>", STRICT_JSON)
+    return F.coalesce(_c(attrs).rlike(r"^[ \t\n\r]*\{") & (F.size(items) == 2), F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions import event_fields, is_json_object
+from matchlake.functions import is_json_object, with_event_fields
 
 RECORD_COLUMNS = ["demo_name", "seq", "event_name", "tick", "attrs", "ingested_at"]
 
@@ -58,8 +58,7 @@ def typed_events(events: DataFrame, event_name: str, fields: Sequence[str] | Non
     """
     declared = [f.name for f in schemas.EVENT_FIELDS[event_name].fields]
     wanted = list(fields) if fields is not None else declared
-    rows = events.where(F.col("event_name") == event_name).select(
-        "demo_name", "seq", "ingested_at", "tick", event_fields("attrs", event_name, wanted).alias("_f"))
+    rows = with_event_fields(events.where(F.col("event_name") == event_name), event_name, wanted)
     best = F.min(F.struct("ingested_at", "tick", "_f")).alias("r")
     deduped = rows.groupBy("demo_name", "seq").agg(best).select(
         "demo_name", "seq", F.col("r.tick").alias("tick"), F.col("r._f").alias("_f"))
@@ -72,9 +71,7 @@ def typed_records(events: DataFrame, names: Sequence[str], schema_of: str,
 
     Parsed before de-duplication, as in ``typed_events``; keeps ``event_name``.
     """
-    rows = events.where(F.col("event_name").isin(list(names))).select(
-        "demo_name", "seq", "ingested_at", "event_name", "tick",
-        event_fields("attrs", schema_of, list(fields)).alias("_f"))
+    rows = with_event_fields(events.where(F.col("event_name").isin(list(names))), schema_of, list(fields))
     best = F.min(F.struct("ingested_at", "event_name", "tick", "_f")).alias("r")
     deduped = rows.groupBy("demo_name", "seq").agg(best)
     return deduped.select("demo_name", "seq", F.col("r.event_name").alias("event_name"),

@@ -34,7 +34,8 @@ def test_strict_json_object(spark):
     cases = {'{"a": 1}': True, '  {"a": 1}\n': True, "{}": True, '{"a": 1': False, "{'a': 1}": False,
              '{"a": 1} x': False, '{"a":1}{"b":2}': False, '{"a":1}]': False, '{"a":1}}': False,
              '{"a":1}, {"b":2}': False, "[1]": False, '"s"': False, "null": False, "": False,
-             '{"a": NaN}': False, "/*c*/{}": False}
+             '{"a": NaN}': False, "/*c*/{}": False,
+             '{"a": 1, "a": 2}': True, '{"a": {"b": 1, "b": 2}}': True, '{"a": 1}] x': False}
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "s string")
     got = {r[0]: r[1] for r in df.select("s", is_json_object("s")).collect()}
     assert got.pop(None) is False
@@ -46,3 +47,15 @@ def test_cap_keeps_null(spark):
     df = spark.createDataFrame([(150,), (None,), (-5,), (100,)], "v int")
     assert [r[0] for r in df.select(cap_hit("v")).collect()] == [100, None, -5, 100]
     assert df.select(F.least("v", F.lit(100))).collect()[1][0] == 100
+
+
+def test_fields_keep_only_their_declared_json_type(spark):
+    from builders import events_df, pid
+    from matchlake.operators.events import death_events
+    # Invented payloads, some of them broken on purpose.
+    texts = ['{"weapon": "ak47", "attacker_steamid": %d, "headshot": true}' % pid(1), '{"weapon": 47, "attacker_steamid": "5"}',
+             '{"weapon": {"a": 1}, "headshot": false}', '{"weapon": "awp"} x', '{"weapon": "awp"}]', '{"weapon": "47", "weapon": "48"}', None]
+    ge = events_df(spark, [("d", i, "player_death", i, t) for i, t in enumerate(texts)])
+    got = {r["seq"]: (r["weapon"], r["attacker_steamid"], r["headshot"]) for r in death_events(ge).collect()}
+    none = (None, None, None)
+    assert got == {0: ("ak47", pid(1), True), 1: none, 2: (None, None, False), 3: none, 4: none, 5: ("48", None, None), 6: none}
