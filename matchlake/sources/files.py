@@ -52,6 +52,24 @@ def demo_manifest(files: DataFrame) -> DataFrame:
     ).withColumn("match_date", parse_date("match_date_raw"))
 
 
+def current_manifest(files: DataFrame, written: DataFrame) -> DataFrame:
+    """The manifest of ``files``, with digests taken from ``written`` where it has them.
+
+    A file is known by path, length and modification time. File bytes are read
+    only when some file is new or changed, and digests are computed before the
+    join, so bytes never travel through a shuffle.
+    """
+    key = ["path", "length", "modification_time"]
+    listed = demo_files_only(files).select(*key)
+    written = written.select(*MANIFEST_COLUMNS)
+    kept = written.join(listed, key, "left_semi").select(*MANIFEST_COLUMNS)
+    known = written.select(*key).distinct()
+    if listed.join(known, key, "left_anti").isEmpty():
+        return kept
+    hashed = demo_manifest(files).join(known.withColumn("_known", F.lit(True)), key, "left")
+    return kept.unionByName(hashed.where("_known is null").select(*MANIFEST_COLUMNS))
+
+
 def match_ids(files: DataFrame) -> DataFrame:
     """``demo_name -> match_id`` for every file name; the smallest path wins a tie.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.sources.files import demo_manifest, match_id_lookup
+from matchlake.sources.files import current_manifest, demo_manifest, match_id_lookup
 
 TABLE_NAMES = ("demo_files", "server_listing", "players", "match_headers", "game_events")
 # Optional table a folder may hold: the demo manifest written by the manifest jobs.
@@ -60,9 +60,9 @@ class MatchTables:
 
     @property
     def manifest(self) -> DataFrame | None:
-        """The written demo manifest of this folder, if it has one."""
+        """The written demo manifest of this folder, if it has one, brought up to date."""
         if path_exists(self.spark, table_path(self.root, MANIFEST_TABLE)):
-            return read_table(self.spark, self.root, MANIFEST_TABLE)
+            return current_manifest(self.demo_files, read_table(self.spark, self.root, MANIFEST_TABLE))
         return None
 
     def demo_manifest(self) -> DataFrame:

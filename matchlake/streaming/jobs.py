@@ -27,7 +27,7 @@ from matchlake.plans import ingest
 from matchlake.session import new_output_dir
 from matchlake.sources import files as demo_files
 from matchlake.sources.sinks import write_table
-from matchlake.sources.tables import load_tables
+from matchlake.sources.tables import load_tables, path_exists
 from matchlake.streaming import sources
 
 
@@ -38,10 +38,10 @@ def _run(query) -> None:
 
 
 def _table_or_empty(spark: SparkSession, path: str, columns: list[str], schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception:
-        return spark.createDataFrame([], schema).select(*columns)
+    """The table at ``path``; empty only when nothing has been written there yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path).select(*columns)
+    return spark.createDataFrame([], schema).select(*columns)
 
 
 # ---------------------------------------------------------------- manifest
@@ -199,15 +199,16 @@ def hourly_counts(event_stream: DataFrame, delay: str = "0 seconds") -> DataFram
     Two branches are unioned and aggregated per (hour, event type): every row
     counts one towards ``n_rows``; the first row of each (demo, seq) within an
     hour (a watermarked de-duplication) counts one towards ``distinct_seqs``.
-    In append mode an hour is emitted once the watermark passes its end.
+    In append mode an hour is emitted once the watermark passes its end. The
+    watermarked hour is part of both keys, so its state is dropped then.
     """
-    s = event_stream.withWatermark("ingested_at", delay).withColumn(
-        "hour", F.date_trunc("hour", "ingested_at"))
-    rows = s.select("ingested_at", "event_name", F.lit(1).alias("r"), F.lit(0).alias("d"))
-    firsts = (s.dropDuplicates(["hour", "demo_name", "seq", "event_name"])
-              .select("ingested_at", "event_name", F.lit(0).alias("r"), F.lit(1).alias("d")))
+    s = event_stream.withWatermark("ingested_at", delay).select(
+        F.window("ingested_at", "1 hour").alias("window"), "demo_name", "seq", "event_name")
+    rows = s.select("window", "event_name", F.lit(1).alias("r"), F.lit(0).alias("d"))
+    firsts = (s.dropDuplicates(["window", "demo_name", "seq", "event_name"])
+              .select("window", "event_name", F.lit(0).alias("r"), F.lit(1).alias("d")))
     both = rows.unionByName(firsts)
-    agg = both.groupBy(F.window("ingested_at", "1 hour"), "event_name").agg(
+    agg = both.groupBy("window", "event_name").agg(
         F.sum("r").cast("long").alias("n_rows"), F.sum("d").cast("long").alias("distinct_seqs"))
     return agg.select(F.col("window.start").alias("window_start"), "event_name", "n_rows", "distinct_seqs")
 

@@ -20,31 +20,29 @@ def demo_file_stream(spark: SparkSession, folder: str, max_files: int | None = N
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
-                   max_files: int | None = 1) -> DataFrame:
-    """Rows of Parquet files arriving in ``folder``, oldest file first.
+def parquet_stream(spark: SparkSession, paths: str, schema, max_files: int | None = 1) -> DataFrame:
+    """Rows of Parquet files arriving under ``paths``, oldest file first.
 
-    Decoded batches land as Parquet files; each trigger takes at most
-    ``max_files`` new files, so batches are processed in arrival order.
+    ``paths`` may match single files and tables that are folders of part files.
+    Each trigger takes at most ``max_files`` new files, so batches are processed
+    in arrival order.
     """
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("latestFirst", "false"))
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(paths)
 
 
 def demo_listing_stream(spark: SparkSession, root: str) -> DataFrame:
     """The landing-folder listing table of ``root`` read as a stream of arriving files."""
-    return parquet_stream(spark, root, schemas.DEMO_FILES, "demo_files*.parquet")
+    return parquet_stream(spark, f"{root}/demo_files*.parquet", schemas.DEMO_FILES)
 
 
 def game_event_stream(spark: SparkSession, root: str) -> DataFrame:
     """The decoded event table(s) of ``root`` read as a stream of arriving batches."""
-    return parquet_stream(spark, root, schemas.GAME_EVENTS, "game_events*.parquet")
+    return parquet_stream(spark, f"{root}/game_events*.parquet", schemas.GAME_EVENTS)
 
 
 def game_event_files(spark: SparkSession, root: str) -> DataFrame:
     """The same decoded-batch files as ``game_event_stream``, read once as a batch."""
-    return (spark.read.schema(schemas.GAME_EVENTS).option("pathGlobFilter", "game_events*.parquet")
-            .parquet(root))
+    return spark.read.schema(schemas.GAME_EVENTS).parquet(f"{root}/game_events*.parquet")
