@@ -2,8 +2,8 @@
 
 Jobs that write tables or checkpoints put them under the folder named by the
 session's ``spark.checkpoint.dir`` (a shared, cluster-visible location in
-production). Only when that setting is missing, as in unit tests on one
-machine, is a fresh temporary folder created and registered.
+production). Only in a local session without that setting is a fresh temporary
+folder created and registered.
 """
 
 from __future__ import annotations
@@ -40,9 +40,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise (local
-    runs and tests) a new temporary folder is made and set as the checkpoint
-    folder, so later calls in the same session share it.
+    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise a local
+    session makes a new temporary folder and sets it as the checkpoint folder,
+    so later calls share it; on a cluster, whose machines would not see that
+    folder, the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -51,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # getCheckpointDir() returns a per-application child; use its parent.
         return os.path.dirname(current.rstrip("/")).replace("file:", "", 1)
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="matchlake-")
     spark.sparkContext.setCheckpointDir(local)
     return local
