@@ -102,10 +102,11 @@ def trade_summary(pairs: DataFrame) -> DataFrame:
 
 
 def clutches(kills: DataFrame, sides: DataFrame, outcomes: DataFrame, min_opponents: int = 2) -> DataFrame:
-    """Rounds won by a side after it was down to its last player against ``min_opponents`` or more.
+    """Rounds won by the last surviving player of a side that had ``min_opponents`` or more left.
 
-    Alive counts come from the spawns of the round minus the deaths so far,
-    in kill order; the window holds the kills of one round.
+    Alive counts come from the spawns of the round minus the deaths so far, in
+    kill order, and begin with the spawns alone; the window holds the kills of
+    one round. A side whose last player died as well has no row.
     """
     size = sides.groupBy("demo_name", "round_no").agg(
         F.count_if(F.col("side") == schemas.SIDE_T).alias("n_t"),
@@ -117,7 +118,9 @@ def clutches(kills: DataFrame, sides: DataFrame, outcomes: DataFrame, min_oppone
         "demo_name", "round_no", "tick", "seq",
         (F.col("n_t") - F.sum(F.when(F.col("v_side") == schemas.SIDE_T, 1).otherwise(0)).over(w)).alias("alive_t"),
         (F.col("n_ct") - F.sum(F.when(F.col("v_side") == schemas.SIDE_CT, 1).otherwise(0)).over(w)).alias("alive_ct"))
-    moments = running.select(
+    opening = size.select("demo_name", "round_no", F.lit(-1).alias("tick"), F.lit(-1).cast("long").alias("seq"),
+                          F.col("n_t").alias("alive_t"), F.col("n_ct").alias("alive_ct"))
+    moments = running.unionByName(opening).select(
         "demo_name", "round_no", "tick", "seq",
         F.explode(F.array(
             F.struct(F.lit(schemas.SIDE_T).alias("side"), F.col("alive_t").alias("own"), F.col("alive_ct").alias("opp")),
@@ -128,14 +131,10 @@ def clutches(kills: DataFrame, sides: DataFrame, outcomes: DataFrame, min_oppone
         F.min(F.struct("tick", "seq", F.col("m.opp").alias("opp"))).alias("at"))
     won = outcomes.where("live").select("demo_name", "round_no", F.col("winner").alias("side"))
     clutch = alone.join(won, ["demo_name", "round_no", "side"])
-    died = deaths.groupBy("demo_name", "round_no", F.col("v_who").alias("who")).agg(
-        F.min(F.struct("tick", "seq")).alias("d"))
-    members = sides.join(died, ["demo_name", "round_no", "who"], "left")
-    candidates = clutch.join(members, ["demo_name", "round_no", "side"])
-    alive_then = F.col("d").isNull() | (F.col("d") > F.struct(F.col("at.tick").alias("tick"), F.col("at.seq").alias("seq")))
-    return candidates.where(alive_then).select(
-        "demo_name", "round_no", "steamid", "side", F.col("at.opp").alias("opponents"),
-        F.col("d").isNull().alias("survived"))
+    died = deaths.select("demo_name", "round_no", F.col("v_who").alias("who"))
+    survivors = sides.join(died, ["demo_name", "round_no", "who"], "left_anti")
+    return clutch.join(survivors, ["demo_name", "round_no", "side"]).select(
+        "demo_name", "round_no", "steamid", "side", F.col("at.opp").alias("opponents"))
 
 
 def round_features(ge: DataFrame, headers: DataFrame, early_seconds: float = 30.0) -> DataFrame:
@@ -144,7 +143,7 @@ def round_features(ge: DataFrame, headers: DataFrame, early_seconds: float = 30.
     The round begins at its freeze-end record (else where its span begins);
     "early" is the first ``early_seconds`` after that at the demo's tick rate.
     Features compare the T side (2) with the CT side (3): opening kill side,
-    capped damage, detonated utility, and whether the bomb was planted at all.
+    capped damage, detonated utility, and whether the bomb was planted, all of them early.
     """
     starts = events.match_start_ticks(ge)
     spans = live_round_spans(ge, starts)
@@ -161,15 +160,15 @@ def round_features(ge: DataFrame, headers: DataFrame, early_seconds: float = 30.
                      F.coalesce("freeze_end", "lo").alias("begin"),
                      (F.coalesce("freeze_end", "lo") + F.ceil(F.lit(early_seconds) * F.coalesce(
                          "tick_rate", F.lit(DEFAULT_TICK_RATE)))).alias("early_end")))
-    opening = (kills.where(F.col("a_side").isNotNull()).groupBy("demo_name", "round_no")
+    early = lambda records: records.join(begin, ["demo_name", "round_no"]).where(F.col("tick") <= F.col("early_end"))
+    opening = (early(kills).where(F.col("a_side").isNotNull()).groupBy("demo_name", "round_no")
                .agg(F.min(F.struct("tick", "seq", "a_side")).alias("o"))
                .select("demo_name", "round_no",
                        F.when(F.col("o.a_side") == schemas.SIDE_T, 1.0).otherwise(0.0).alias("opening_t")))
     hurts = rounds.assign_rounds(events.live_hurts(ge, starts), spans)
     a_side = sides.select("demo_name", "round_no", F.col("steamid").alias("attacker_steamid"), "side")
-    dmg = (hurts.where(F.col("attacker_steamid") != schemas.NOBODY)
+    dmg = (early(hurts).where(F.col("attacker_steamid") != schemas.NOBODY)
            .join(a_side, ["demo_name", "round_no", "attacker_steamid"])
-           .join(begin, ["demo_name", "round_no"]).where(F.col("tick") <= F.col("early_end"))
            .groupBy("demo_name", "round_no")
            .agg(F.sum(F.when(F.col("side") == schemas.SIDE_T, 1).otherwise(-1)
                       * F.coalesce(F.least(F.col("dmg_health"), F.lit(schemas.DAMAGE_CAP)), F.lit(0)))
@@ -177,14 +176,13 @@ def round_features(ge: DataFrame, headers: DataFrame, early_seconds: float = 30.
     nades = rounds.assign_rounds(events.after_start(events.typed_records(
         ge, ["flashbang_detonate", "hegrenade_detonate", "smokegrenade_detonate", "decoy_detonate",
              "inferno_startburn"], "flashbang_detonate", ["player_steamid"]), starts), spans)
-    util = (nades.join(a_side.withColumnRenamed("attacker_steamid", "player_steamid"),
-                       ["demo_name", "round_no", "player_steamid"])
-            .join(begin, ["demo_name", "round_no"]).where(F.col("tick") <= F.col("early_end"))
+    util = (early(nades).join(a_side.withColumnRenamed("attacker_steamid", "player_steamid"),
+                              ["demo_name", "round_no", "player_steamid"])
             .groupBy("demo_name", "round_no")
             .agg(F.sum(F.when(F.col("side") == schemas.SIDE_T, 1.0).otherwise(-1.0)).alias("early_utility_diff")))
     plants = rounds.assign_rounds(events.after_start(
         events.typed_records(ge, ["bomb_planted"], "bomb_planted", ["site"]), starts), spans)
-    planted = plants.select("demo_name", "round_no").distinct().withColumn("bomb_planted", F.lit(1.0))
+    planted = early(plants).select("demo_name", "round_no").distinct().withColumn("bomb_planted", F.lit(1.0))
     outcome = rounds.round_outcomes(ge, starts).where(
         F.col("live") & F.col("winner").isin(schemas.SIDE_T, schemas.SIDE_CT))
     key = ["demo_name", "round_no"]
