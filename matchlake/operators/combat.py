@@ -61,19 +61,19 @@ def is_team_kill() -> Column:
 
 
 def kill_summary(sided: DataFrame, team_kill_weight: int = schemas.TEAM_KILL_WEIGHT) -> DataFrame:
-    """Per attacker (not nobody): team kills, headshot kills and net kills.
+    """Per attacker (not nobody): gross, team, headshot and net kills.
 
     A team kill first counts as a kill and then costs ``team_kill_weight``,
     so it nets -1 at the default weight; net kills can be negative.
     """
     agg = (sided.where(_not_nobody("attacker_steamid"))
            .groupBy("demo_name", "attacker_steamid")
-           .agg(F.count(F.lit(1)).alias("gross"),
+           .agg(F.count(F.lit(1)).alias("gross_kills"),
                 F.count_if(is_team_kill()).alias("kill_teammates"),
                 F.count_if(F.col("headshot")).alias("headshot_kills")))
-    return agg.select("demo_name", F.col("attacker_steamid").alias("steamid"), "kill_teammates",
-                      "headshot_kills",
-                      (F.col("gross") - team_kill_weight * F.col("kill_teammates")).alias("kills"))
+    return agg.select("demo_name", F.col("attacker_steamid").alias("steamid"), "gross_kills",
+                      "kill_teammates", "headshot_kills",
+                      (F.col("gross_kills") - team_kill_weight * F.col("kill_teammates")).alias("kills"))
 
 
 def death_summary(live: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def duplicate_records(events: DataFrame) -> DataFrame:
     """(demo_name, seq) keys delivered in two or more rows, and how many versions differ."""
     g = events.groupBy("demo_name", "seq").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct("event_name", "tick", "attrs")).alias("versions"),
+        F.count_distinct(F.struct("event_name", "tick", F.sha2("attrs", 256))).alias("versions"),
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"))
     return g.where(F.col("copies") >= 2)

@@ -68,12 +68,16 @@ def csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFram
 
 
 def split_by_event_type(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One partitioned write of all events by type; returns rows per written partition."""
+    """Writes rosters, headers and all events by type (one partitioned write); returns rows per table."""
     t = load_tables(spark, root)
     out = out or new_output_dir(spark, "split")
     clean, _ = ingest.clean_events(t.game_events, t.match_ids())
-    write_table(clean, out, ["event_name"])
-    return read_table(spark, out).groupBy("event_name").agg(F.count(F.lit(1)).alias("rows"))
+    write_table(clean, f"{out}/events", ["event_name"])
+    written = read_table(spark, f"{out}/events").select(F.col("event_name").cast("string").alias("table"))
+    for name, table in (("players", roster_table(spark, root)), ("match_headers", header_table(spark, root))):
+        write_table(table, f"{out}/{name}")
+        written = written.unionByName(read_table(spark, f"{out}/{name}").select(F.lit(name).alias("table")))
+    return written.groupBy("table").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def report_json_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -135,9 +139,9 @@ def same_side_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_missing_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The scoreboard with missing counts set to 0."""
-    counts = ["kill_teammates", "headshot_kills", "kills", "death", "headshot_deaths", "assist"]
-    return stats.kda_scoreboard(spark, root).fillna(0, subset=counts)
+    """Kill and death counts of every player with either, missing ones set to 0."""
+    counts = kill_summary(spark, root).join(death_summary(spark, root), ["demo_name", "steamid"], "full")
+    return counts.fillna(0, subset=counts.columns[2:])
 
 
 # ---------------------------------------------------------------- joins
@@ -236,7 +240,8 @@ def round_halves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_fingerprint(spark: SparkSession, root: str) -> DataFrame:
-    return load_tables(spark, root).demo_files.select("path", crc32_hex("content").alias("match_id"))
+    """The CRC-32 of each demo file."""
+    return demo_files.demo_files_only(load_tables(spark, root).demo_files).select("path", crc32_hex("content").alias("match_id"))
 
 
 def match_date_from_name(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from matchlake.plans import ingest, report
+from matchlake.plans import ingest, report, stats, steps
+from matchlake.sources.files import demo_manifest
+from matchlake.sources.sinks import write_replacing
 from matchlake.sources.tables import TABLE_NAMES, table_path
+from matchlake.streaming import jobs
 
 
 def tables(spark, folder, events):
@@ -32,3 +35,33 @@ def test_analysis_runs_twice_and_on_clean_input(spark, tmp_path):
     out = str(tmp_path / "out")
     first = rows_of(report.analyze_matches(spark, clean, out))
     assert first and rows_of(report.analyze_matches(spark, clean, out)) == first
+
+
+def test_match_ids_follow_files_that_land_after_the_manifest(spark, tmp_path):
+    folder = tables(spark, tmp_path / "t", F.lit(True))
+    files = spark.read.parquet(table_path(folder, "demo_files"))
+    expected = rows_of(ingest.header_ingest(spark, folder))
+    demos = files.where(F.col("path").endswith(".dem"))
+    last = demos.agg(F.max("path")).first()[0]
+    manifest = table_path(folder, "demo_manifest")
+    write_replacing(demo_manifest(demos.where(F.col("path") != last)), manifest, demo_manifest(demos).schema, key="path")
+    assert rows_of(ingest.header_ingest(spark, folder)) == expected
+    whole = rows_of(demo_manifest(files))
+    assert rows_of(ingest.demo_manifest(spark, folder, manifest)) == whole
+    assert rows_of(ingest.demo_manifest(spark, folder, manifest)) == whole
+
+
+def test_streams_read_tables_that_are_folders(spark, tmp_path):
+    folder = tables(spark, tmp_path / "t", F.lit(True))
+    for _ in range(2):
+        assert rows_of(jobs.live_scoreboard_stream(spark, folder, str(tmp_path / "board"))) == rows_of(stats.kda_scoreboard(spark, folder))
+        assert rows_of(jobs.incremental_demo_ingest(spark, folder, str(tmp_path / "demos"))) == rows_of(ingest.demo_manifest(spark, folder))
+        counts = rows_of(jobs.hourly_event_counts_stream(spark, folder, str(tmp_path / "hours")))
+        assert counts == rows_of(jobs.hourly_counts_batch(spark.read.parquet(table_path(folder, "game_events"))))
+
+
+def test_ingested_types_are_written_with_rosters_and_headers(spark, tmp_path):
+    folder = tables(spark, tmp_path / "t", F.lit(True))
+    rows = {r["table"]: r["rows"] for r in steps.split_by_event_type(spark, folder, str(tmp_path / "out")).collect()}
+    assert rows["players"] == spark.read.parquet(table_path(folder, "players")).count()
+    assert {"match_headers", "player_death", "round_end"} <= set(rows)
