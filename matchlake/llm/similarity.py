@@ -11,8 +11,9 @@ documents whose sets are similar enough, in four steps:
    small groups. Each group stores its members' tokens, sorted: the group's
    token union with the members that hold each token.
 3. Bounds. A set is compared with a group only if it has as many parts in common
-   with the members as it would have with a similar set. Its overlap with the
-   token union bounds its overlap with any member; a group whose bound is too
+   with the members as it would have with a similar set, or if its own group has
+   on average: large groups of copies are matched group by group, not set by set.
+   Its overlap with the token union bounds its overlap with any member; a group whose bound is too
    small stays closed.
 4. Links. In an open group the exact overlap with every member is counted. The
    task returns the number of links, and of the links themselves only as many as
@@ -226,10 +227,16 @@ def similar_documents(docs: DataFrame, size: int, percent: int, task_tokens: int
                     .select("set_id", F.col("first").alias("doc_id"), "copies", "n_shingles", "need", F.shiftright(F.monotonically_increasing_id(), 7).alias("group")), "set-groups")
 
     placed = shared.join(members.select("set_id", "group"), "set_id")
-    held = placed.groupBy("shared", F.col("group").alias("visited")).agg(F.count("*").alias("holders"))
-    visits = (placed.join(held, "shared").where("group < visited or group = visited and holders > 1")
-              .groupBy("set_id", "visited").agg(F.count("*").alias("n")))
-    asking = saved(visits.join(members, "set_id").where("n >= need").select("doc_id", "copies", "n_shingles", "visited"), "group-visits")
+    held = placed.groupBy("shared", "group").agg(F.count("*").alias("holders"))
+    met = held.join(held.select("shared", F.col("group").alias("visited")), "shared").where("group < visited or group = visited and holders > 1")
+    # Where a group's members have enough parts in common with another group on average, all of them ask.
+    needs = members.groupBy("group").agg(F.sum("need").alias("needs"))
+    close = saved(met.where("group < visited").groupBy("group", "visited").agg(F.sum("holders").alias("n"))
+                  .join(needs, "group").where("n >= needs").select("group", "visited"), "close-groups")
+    single = (placed.join(met.join(close, ["group", "visited"], "left_anti").select("shared", "group", "visited"), ["shared", "group"])
+              .groupBy("set_id", "visited").agg(F.count("*").alias("n")).join(members, "set_id").where("n >= need"))
+    asks = ["doc_id", "copies", "n_shingles", "visited"]
+    asking = saved(single.select(*asks).unionByName(members.join(close, "group").select(*asks)), "group-visits")
     tasks = asking.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / task_tokens).cast("int").alias("tasks"))
     roles = asking.join(tasks, "visited").select(
         "doc_id", "copies", "visited", F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int").alias("task"), F.lit(True).alias("asks")

@@ -44,6 +44,17 @@ def test_matches_brute_force(spark, size, percent, task_tokens):
         assert sorted(map(tuple, rows)) == brute(texts(seed), size, percent)
 
 
+def test_large_family_of_near_copies(spark):
+    """More different copies than one group holds, among texts that are like none."""
+    rng = random.Random(3)
+    base = [str(rng.randrange(10**6)) for _ in range(60)]
+    family = [" ".join(base[:at] + [f"new{i}"] + base[at + 1:]) for i in range(400) for at in [rng.randrange(60)]]
+    mixed = family + [" ".join(str(rng.randrange(10**6)) for _ in range(30)) for _ in range(50)] + family[:5]
+    rng.shuffle(mixed)
+    rows = similar_documents(documents(spark, mixed), 3, 90).collect()
+    assert sorted(map(tuple, rows)) == brute(mixed, 3, 90)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, texts(5))
     kept = one_per_component(docs)
