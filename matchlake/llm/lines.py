@@ -11,27 +11,38 @@ interval the first position, by document id and line number, is the source.
 Later copies are deleted. Copies that touch or overlap merge into maximal runs.
 
 Defined results: lines are compared exactly; only runs of ``min_lines`` or more
-are removed; runs repeated within one document count too; a null text has no
-lines and stays null; rows without an id are kept as they are; rows of equal id
-are taken for one document.
+and single lines of ``min_words`` or more are removed, so short lines that recur in
+clean text stay; words are parted by white space, and each Thai, Lao, Burmese, Khmer,
+Japanese or Chinese character counts as one; runs repeated within one document count
+too; a null text has no lines and stays null; rows without an id are kept as they
+are; rows of equal id are taken for one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.session import shared_dir
 
+# Characters of scripts without spaces between words.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\x{20000}-\x{3ffff}"
 
-def _ranked(rows: DataFrame, keys: list[str]) -> DataFrame:
+
+def _has_words(column: str, n: int) -> Column:
+    """Whether a text has ``n`` words; reads no further than the last of them."""
+    pattern = rf"\A(?:\s*+(?:[^\s{_UNSPACED}]++|[{_UNSPACED}])){{{n}}}"
+    return (F.octet_length(column) >= 2 * n - 1) & F.col(column).rlike(pattern)
+
+
+def _ranked(rows: DataFrame, keys: list[str], *others: str) -> DataFrame:
     """Positions whose ``keys`` occur more than once, with the rank and first position of those keys."""
     shared = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("source")).where("n > 1")
     ranks = shared.orderBy(*keys).select(*keys, "source", F.monotonically_increasing_id().alias("new_rank"))
-    return rows.join(ranks, keys).select("doc_id", "line", F.col("new_rank").alias("rank"), "source").checkpoint()
+    return rows.join(ranks, keys).select("doc_id", "line", F.col("new_rank").alias("rank"), "source", *others).checkpoint()
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
     """Maximal runs of repeated lines: ``doc_id, start, stop, source``.
 
     Lines count from 0, ``stop`` is exclusive; ``source`` is the document and
@@ -39,10 +50,12 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    level, depth, copies = _ranked(lines.select("doc_id", "line", F.xxhash64("content").alias("a"), F.xxhash64(F.lit(1), "content").alias("b")), ["a", "b"]), 1, None
+    hashed = lines.select("doc_id", "line", F.xxhash64("content").alias("a"), F.xxhash64(F.lit(1), "content").alias("b"), _has_words("content", min_words).alias("long"))
+    level, depth, copies = _ranked(hashed, ["a", "b"], "long"), 1, None
     while not level.isEmpty():
-        if depth >= min_lines:
-            later = level.where(F.struct("doc_id", "line") > F.col("source")).select("doc_id", "line", F.lit(depth).alias("depth"), "source")
+        if depth == 1 or depth >= min_lines:
+            counted = level if depth >= min_lines else level.where("long")
+            later = counted.where(F.struct("doc_id", "line") > F.col("source")).select("doc_id", "line", F.lit(depth).alias("depth"), "source")
             copies = later if copies is None else copies.unionByName(later)
         step = depth if depth >= min_lines else min(depth, min_lines - depth)
         ahead = Window.partitionBy("doc_id").orderBy("line").rangeBetween(step, step)
@@ -60,14 +73,14 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
             .drop("run"))
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
     """``docs`` with later copies of line runs deleted from ``text``.
 
     Adds ``_lines`` and ``_removed``, the numbers of lines before and of lines
     deleted. Other columns stay as they are.
     """
     previous = F.coalesce(F.lag("stop").over(Window.partitionBy("doc_id").orderBy("start")), F.lit(0))
-    runs = repeated_runs(docs, min_lines).withColumn("kept", F.col("start") - previous)
+    runs = repeated_runs(docs, min_lines, min_words).withColumn("kept", F.col("start") - previous)
     # One letter per line up to the last removed one: k to keep, r to remove.
     letters = F.array_join(F.transform("runs", lambda r: F.concat(
         F.repeat(F.lit("k"), r["kept"]), F.repeat(F.lit("r"), r["stop"] - r["start"]))), "")

@@ -45,3 +45,12 @@ def test_report_columns_and_small_tables(spark):
     assert sorted(map(tuple, line_report(documents(spark, texts(7))).collect())) == want
     assert line_report(documents(spark, [])).count() == 0
     assert [r.n_removed for r in line_report(documents(spark, ["only\none"])).collect()] == [0]
+
+
+def test_one_long_line_is_a_run(spark):
+    passage, short = " ".join(f"word{i}" for i in range(50)), " ".join(f"word{i}" for i in range(49))
+    unspaced = "\u6cb3\u6c34\u6d41\u8fc7\u65e7\u78e8\u574a" * 8
+    docs = documents(spark, [f"a\n{passage}\nb", f"c\n{passage}\nd", passage, f"{short}\ne", f"{short}\nf", unspaced, unspaced])
+    rows = {r.doc_id: (r._removed, r.text) for r in without_repeated_lines(docs).collect()}
+    assert [rows[i] for i in (1, 2, 4, 6)] == [(1, "c\nd"), (1, ""), (0, f"{short}\nf"), (1, "")]
+    assert rows[0][0] == rows[3][0] == rows[5][0] == 0
