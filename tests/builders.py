@@ -1,9 +1,10 @@
-"""Small invented inputs for unit tests, built as DataFrames with the input schemas."""
+"""The tables folder, and small invented inputs built as DataFrames with the input schemas."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from matchlake import schemas
 
@@ -11,6 +12,10 @@ BASE_ID = 76561197960265728
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
 
+def data_dir(sf: str) -> str:
+    return f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{sf}"
+
+
 def pid(offset: int) -> int:
     """Invented player id: offset from a 17-digit base; 0 stays 0 (nobody)."""
     return 0 if offset == 0 else BASE_ID + offset

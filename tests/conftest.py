@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -9,10 +8,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from matchlake.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{sf}"
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)

@@ -3,7 +3,7 @@
 import math
 
 from compare import duck
-from conftest import data_dir
+from builders import data_dir
 from matchlake.plans import analytics, stats
 
 

@@ -6,7 +6,7 @@ import zlib
 import pandas as pd
 
 from compare import rows_of
-from conftest import data_dir
+from builders import data_dir
 from matchlake.plans import ingest, report
 from matchlake.sources import files
 

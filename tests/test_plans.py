@@ -3,7 +3,7 @@ Python evaluation, and no exchange that gathers all rows into one partition."""
 
 import pytest
 
-from conftest import data_dir
+from builders import data_dir
 from matchlake.plans import analytics, checks, report, stats, steps
 
 # Jobs whose plans are built without running anything (no writes, no iterations).

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck, rows_of, sql_rows
-from conftest import data_dir
+from builders import data_dir
 from matchlake.plans import catalog
 from matchlake.plans.reference_sql import available, reference_sql
 

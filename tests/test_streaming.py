@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from conftest import data_dir
+from builders import data_dir
 from matchlake.plans import ingest, stats
 from matchlake.streaming import jobs
 
