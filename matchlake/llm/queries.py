@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontamination, fingerprints, lines, packing, quality, secrets, similarity, substrings, toxicity, warc
+from matchlake.llm import decontamination, fingerprints, lines, mixing, packing, quality, resampling, secrets, similarity, substrings, toxicity, warc
 from matchlake.session import new_output_dir
 from matchlake.sources.tables import read_table
 
@@ -63,3 +63,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in the training sequences."""
     return packing.pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes into a mix of the sources."""
+    return mixing.mixing_report(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by likeness to the benchmark's words, and the ranks of those drawn."""
+    return resampling.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.blobs import by_range, pack, unpack
 from matchlake.llm.ranges import block_bounds, block_of
-from matchlake.llm.words import SPACED, covered, split_words, text_chunks, windows
+from matchlake.llm.words import SPACED, covered, kept_words, split_words, text_chunks, windows
 
 
 def _block_hashes(size: int, ranges: int, chunk_bytes: int = 1 << 23):
@@ -101,7 +101,7 @@ def _remove(size: int, id_type: pa.DataType):
             gone = covered(at[repeated[done:done + len(at)]], size, len(words.hashes))
             done += len(at)
             n_words += np.diff(words.first).tolist()
-            kept_texts += _kept(words, gone)
+            kept_texts += kept_words(words, gone)
             for a, b in zip(words.first[:-1], words.first[1:]):
                 edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0)) if gone[a:b].any() else np.zeros(0, np.int64)
                 removed.append([{"start": s, "stop": e} for s, e in edges.reshape(-1, 2).tolist()])
@@ -109,20 +109,6 @@ def _remove(size: int, id_type: pa.DataType):
     return remove
 
 
-def _kept(words, gone: np.ndarray) -> list[bytes]:
-    """The words of each text that are not ``gone``, joined by one space."""
-    starts, ends = words.starts[~gone], words.ends[~gone]
-    change = np.zeros(len(words.folded) + 1, np.int8)
-    change[starts] += 1
-    change[ends + 1] -= 1  # each word brings the separator after it
-    out = words.folded.copy()
-    out[ends] = 32
-    data = out[np.cumsum(change[:-1], dtype=np.int8) > 0].tobytes()
-    sizes = np.append(0, np.cumsum(ends - starts + 1))
-    first = np.append(0, np.cumsum(~gone))[words.first]
-    return [data[a:max(a, b - 1)] for a, b in zip(sizes[first[:-1]].tolist(), sizes[first[1:]].tolist())]
-
-
 def remove_repeated_passages(docs: DataFrame, size: int = 13, block_bytes: int = 16 << 20) -> DataFrame:
     """Per document: ``doc_id, n_words, removed, kept_text``.
 

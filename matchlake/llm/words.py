@@ -121,6 +121,20 @@ def covered(at: np.ndarray, size: int, n_words: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def kept_words(words: Words, gone: np.ndarray) -> list[bytes]:
+    """The words of each text that are not ``gone``, joined by one space."""
+    starts, ends = words.starts[~gone], words.ends[~gone]
+    change = np.zeros(len(words.folded) + 1, np.int8)
+    change[starts] += 1
+    change[ends + 1] -= 1  # each word brings the separator after it
+    out = words.folded.copy()
+    out[ends] = 32
+    data = out[np.cumsum(change[:-1], dtype=np.int8) > 0].tobytes()
+    sizes = np.append(0, np.cumsum(ends - starts + 1))
+    first = np.append(0, np.cumsum(~gone))[words.first]
+    return [data[a:max(a, b - 1)] for a, b in zip(sizes[first[:-1]].tolist(), sizes[first[1:]].tolist())]
+
+
 def text_chunks(texts: Sequence[bytes | None], limit: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of texts of about ``limit`` bytes with the index of the first; null counts as empty.
 
