@@ -1,31 +1,32 @@
 """Jaccard join of documents on word n-grams, through groups with token unions.
 
-Each document is the set of its word n-grams. The join finds every pair of
-documents whose sets are similar enough, in four steps:
+Each document is the set of its word n-grams. Two documents link if their sets are
+similar enough; the join finds the components of all links, in four steps:
 
 1. Candidates. Two sets that are similar differ in few tokens only. Split the
-   token space into more parts than that, and some part holds the same tokens
+   token space into more parts than that, and some parts hold the same tokens
    in both. Tasks send one hash for each part of each set; only hashes that
    different sets share are kept. Equal sets count as one from here on.
-2. Groups. Sets that share parts are sorted next to each other and cut into
-   small groups. Each group stores its members' tokens, sorted: the group's
-   token union with the members that hold each token.
-3. Bounds. A set is compared with a group only if it has as many parts in common
-   with the members as it would have with a similar set, or if its own group has
-   on average: large groups of copies are matched group by group, not set by set.
-   Its overlap with the token union bounds its overlap with any member; a group whose bound is too
-   small stays closed.
-4. Links. In an open group the exact overlap with every member is counted. The
-   task returns the number of links, and of the links themselves only as many as
-   connect what is linked. Components of these are components of all links.
+2. Hubs. In a family of near copies most sets are like the one they were made from.
+   Each set is compared with one other only: the set, among those it shares parts
+   with, whose own parts are the most common. What links is one component.
+3. Groups. Parts whose sets are all in one component are done with. The sets of the
+   others are sorted by what they share and cut into small groups. Each group stores
+   its members' tokens, sorted: the group's token union with the members that hold
+   each token. A set is compared with a group only if the group holds another
+   component and as many of the set's parts as a similar set would.
+4. Bounds and links. A set's overlap with the token union bounds its overlap with any
+   member; a group whose bound is too small stays closed. In an open group the exact
+   overlap with every member is counted, and as many links are returned as connect
+   what is linked. Components of these are components of all links.
 
 Step 1 misses no pair: for sets of up to ``b`` tokens with similarity of at least
 ``percent``, at most ``d = 2b(100 - percent)/(100 + percent)`` tokens are in one
-set only, so at most ``d`` parts differ. There are ``4d/3 + 2`` parts; those that
-a set fills, less ``d``, are the least it shares with a similar set. A set that
-fills too few for this bound sends its empty parts too, so that agreement on them
-counts. Set sizes are grouped in overlapping classes, since the number of parts
-depends on size.
+set only, so at most ``d`` parts differ. There are ``2d + 2`` parts; those that
+a set fills, less ``d``, are the least it shares with a similar set. In small sets
+every token is a part. The few sets that fill too few parts for this bound send their
+empty parts too, so that agreement on them counts. Set sizes are grouped in
+overlapping classes, since the number of parts depends on size.
 
 Defined results: documents without words have no set, size 0 and no links;
 texts of fewer words than an n-gram are one n-gram; repeated rows are linked to
@@ -42,13 +43,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.blobs import by_range, pack, unpack
-from matchlake.llm.id_filter import likely_in
 from matchlake.llm.ranges import default_blocks
 from matchlake.llm.storage import saved
 from matchlake.llm.words import SPACED_LOWER, mix, split_words, text_chunks, window_hashes, windows
 from matchlake.operators.components import connected_components
 
 GROWTH = 1.5
+SMALL = 96  # up to this many tokens, each is a part
 
 
 def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -77,15 +78,19 @@ def part_hashes(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         high = low * GROWTH
         if n <= high / share + 1e-6:
             differing = int((high + high / share) * (100 - percent) / (100 + percent) + 1e-6)
-            parts = differing + 2 + differing // 3
-            part = (tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
-            sums = np.zeros(parts, np.uint64)
-            sums[part[first]] = np.add.reduceat(scrambled, first)
-            need = len(first) - differing
-            sent = np.arange(parts) if need < 1 else part[first].astype(np.int64)
-            needs.append(max(1, need))
-            out.append(mix(mix(sums[sent]) + sent.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number)))
+            if high <= SMALL:
+                needs.append(n - differing)
+                out.append(mix(scrambled + np.uint64(number)))
+            else:
+                parts = 2 * differing + 2
+                part = (tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+                sums = np.zeros(parts, np.uint64)
+                sums[part[first]] = np.add.reduceat(scrambled, first)
+                need = len(first) - differing
+                sent = np.arange(parts) if need < 1 else part[first].astype(np.int64)
+                needs.append(max(1, need))
+                out.append(mix(mix(sums[sent]) + sent.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number)))
         low, number = high, number + 1
     return (np.concatenate(out), min(needs)) if out else (np.zeros(0, np.uint64), 1)
 
@@ -177,82 +182,99 @@ def _links(percent: int):
     def links(visits: pa.Table) -> pa.Table:
         asks = visits.column("asks").to_numpy()
         members, queries = visits.filter(~asks), visits.filter(asks)
-        out: list[tuple[int, int | None, int]] = []
+        out: list[tuple[int, int]] = []
         if members.num_rows and queries.num_rows:
-            ids, copies = members.column("doc_id").to_numpy(), members.column("copies").to_numpy()
+            ids = members.column("doc_id").to_numpy()
             group = TokenGroup([np.frombuffer(t, np.uint64) for t in members.column("tokens").to_pylist()])
-            label, found = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-            place = {int(d): i for i, d in enumerate(ids)}
-            for doc_id, n, tokens in zip(*(queries.column(c).to_pylist() for c in ("doc_id", "copies", "tokens"))):
-                own = place.get(doc_id)
-                near = group.linked(np.frombuffer(tokens, np.uint64), percent)
-                if own is not None:
-                    near = near[near > own]  # pairs within the group are met twice
-                if not len(near):
-                    continue
-                found[near] += n
-                out.append((doc_id, None, int(copies[near].sum())))
-                labels, one = np.unique(label[near], return_index=True)
-                out += [(doc_id, int(ids[i]), 0) for i in near[one]]
-                if own is not None:
+            label, place = np.arange(len(ids)), {int(d): i for i, d in enumerate(ids)}
+            for doc_id, tokens in zip(queries.column("doc_id").to_pylist(), queries.column("tokens").to_pylist()):
+                labels, one = np.unique(label[near], return_index=True) if len(near := group.linked(np.frombuffer(tokens, np.uint64), percent)) else (near, near)
+                out += [(doc_id, int(ids[i])) for i in near[one]]
+                if len(labels) and (own := place.get(doc_id)) is not None:
                     labels = np.append(labels, label[own])
-                label[np.isin(label, labels)] = labels[0]
-            out += [(int(ids[i]), None, int(found[i])) for i in np.flatnonzero(found)]
-        columns = list(zip(*out)) or [[], [], []]
-        return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64()), "n": pa.array(columns[2], pa.int64())})
+                if len(labels) > 1:
+                    label[np.isin(label, labels)] = labels[0]
+        columns = list(zip(*out)) or [[], []]
+        return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64())})
     return links
 
 
+def _compared(docs: DataFrame, visits: DataFrame, members: DataFrame, size: int, percent: int, task_tokens: int) -> DataFrame:
+    """Links ``a, b`` between the documents of ``visits`` and the ``members`` of the groups they visit.
+
+    Both hold ``doc_id, n_shingles, visited``. The visits of a group are split over
+    tasks of about ``task_tokens`` tokens, each with all members of the group.
+    """
+    tasks = visits.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / task_tokens).cast("int").alias("tasks"))
+    roles = visits.join(tasks, "visited").select(
+        "doc_id", "visited", F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int").alias("task"), F.lit(True).alias("asks")
+    ).unionByName(members.join(tasks, "visited").select(
+        "doc_id", "visited", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks")))
+    # The rows of a document follow one another, so its shingles are made once for all its roles.
+    texts = docs.join(saved(roles, "roles"), "doc_id").select("doc_id", "visited", "task", "asks", "text")
+    return saved(texts.mapInArrow(_tokens(size), "doc_id long, visited long, task int, asks boolean, tokens binary")
+                 .groupBy("visited", "task").applyInArrow(_links(percent), "a long, b long"), "links")
+
+
+def _hub_visits(shared: DataFrame, firsts: DataFrame) -> DataFrame:
+    """For each set, the one to compare it with first: ``set_id, hub``."""
+    common = shared.groupBy("shared").agg(F.count("*").alias("sets"))
+    central = shared.join(common, "shared").groupBy("set_id").agg(F.sum("sets").alias("sets")).join(firsts, "set_id").select(
+        "set_id", (F.col("sets") / F.col("n_shingles")).alias("central"))
+    hubs = shared.join(central, "set_id").groupBy("shared").agg(F.max(F.struct("central", "set_id")).alias("hub"))
+    return (shared.join(hubs, "shared").where("hub.set_id <> set_id").groupBy("set_id", F.col("hub.set_id").alias("hub")).agg(F.count("*").alias("n"))
+            .groupBy("set_id").agg(F.max(F.struct("n", "hub")).alias("most")).join(firsts, "set_id").where("most.n >= need").select("set_id", "most.hub"))
+
+
+def _with_components(firsts: DataFrame, links: DataFrame) -> DataFrame:
+    """``firsts`` with ``component``, the smallest document linked to the set's first one."""
+    components = connected_components(links, "a", "b").withColumnRenamed("node", "first")
+    return firsts.join(components, "first", "left").withColumn("component", F.coalesce("component", "first"))
+
+
+def _group_visits(shared: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Visits of sets to groups that may link them to another component, and the groups' members."""
+    # Of two components the larger is visited, so that a large family asks nobody.
+    sizes = classes.groupBy("component").agg(F.count("*").alias("sets"))
+    order = classes.join(sizes, "component").select("set_id", F.struct("sets", "component").alias("of"))
+    parts = shared.join(order, "set_id")
+    top = parts.groupBy("shared").agg(F.min("of").alias("least"), F.max("of").alias("top")).where("least <> top").drop("least")
+    parts = parts.join(top, "shared")
+    able = parts.groupBy("set_id").agg(F.count("*").alias("n"), F.min("shared").alias("near")).join(classes, "set_id").where("n >= need")
+    members = saved(able.repartitionByRange("near", "set_id").sortWithinPartitions("near", "set_id").select(
+        "set_id", F.col("first").alias("doc_id"), "n_shingles", "need", F.shiftright(F.monotonically_increasing_id(), 7).alias("visited")), "set-groups")
+    placed = saved(parts.join(members.select("set_id", "visited"), "set_id"), "open-parts")
+    held = placed.groupBy("shared", "visited").agg(F.max("of").alias("holds"))
+    asking = placed.where("of < top").select("shared", "set_id", "of")
+    visits = (asking.join(held, "shared").where("of < holds").groupBy("set_id", "visited").agg(F.count("*").alias("n"))
+              .join(members.drop("visited"), "set_id").where("n >= need").select("doc_id", "n_shingles", "visited"))
+    return saved(visits, "group-visits"), members.select("doc_id", "n_shingles", "visited")
+
+
 def similar_documents(docs: DataFrame, size: int, percent: int, task_tokens: int = 1 << 21) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, component_id, n_links``.
+    """Per document: ``doc_id, n_shingles, component_id``.
 
     Documents link when ``100 * overlap >= percent * union`` of their ``size``-word
-    shingle sets. ``component_id`` is the smallest id reachable by links,
-    ``n_links`` the number of documents linked directly. Queries of a group are
-    split over tasks of about ``task_tokens`` tokens.
+    shingle sets. ``component_id`` is the smallest id reachable by links.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where("doc_id is not null")
     ranges = default_blocks(docs)
     sets = saved(docs.mapInArrow(_sets(size, percent), "doc_id long, n_shingles long, set_id long, need long"), "shingle-sets")
     shared = saved(docs.select("text").mapInArrow(_parts(size, percent, ranges), "part int, hashes binary, owners binary")
                    .repartition(ranges, "part").groupBy("part").applyInArrow(_shared_parts, "shared long, set_id long"), "shared-parts")
-    firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"), F.max("need").alias("need"))
+    firsts = saved(sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("need").alias("need")), "distinct-sets")
 
     # A set that shares fewer parts with all others than a similar set would share is out.
     able = shared.groupBy("set_id").agg(F.count("*").alias("n")).join(firsts, "set_id").where("n >= need").select("set_id")
     shared = saved(shared.join(able, "set_id"), "able-parts")
-    nearest = shared.groupBy("shared").agg(F.min("set_id").alias("lead"))
-    leads = shared.join(nearest, "shared").groupBy("set_id").agg(F.min("lead").alias("lead"))
-    members = saved(leads.join(firsts, "set_id").repartitionByRange("lead", "set_id").sortWithinPartitions("lead", "set_id")
-                    .select("set_id", F.col("first").alias("doc_id"), "copies", "n_shingles", "need", F.shiftright(F.monotonically_increasing_id(), 7).alias("group")), "set-groups")
-
-    placed = shared.join(members.select("set_id", "group"), "set_id")
-    held = placed.groupBy("shared", "group").agg(F.count("*").alias("holders"))
-    met = held.join(held.select("shared", F.col("group").alias("visited")), "shared").where("group < visited or group = visited and holders > 1")
-    # Where a group's members have enough parts in common with another group on average, all of them ask.
-    needs = members.groupBy("group").agg(F.sum("need").alias("needs"))
-    close = saved(met.where("group < visited").groupBy("group", "visited").agg(F.sum("holders").alias("n"))
-                  .join(needs, "group").where("n >= needs").select("group", "visited"), "close-groups")
-    single = (placed.join(met.join(close, ["group", "visited"], "left_anti").select("shared", "group", "visited"), ["shared", "group"])
-              .groupBy("set_id", "visited").agg(F.count("*").alias("n")).join(members, "set_id").where("n >= need"))
-    asks = ["doc_id", "copies", "n_shingles", "visited"]
-    asking = saved(single.select(*asks).unionByName(members.join(close, "group").select(*asks)), "group-visits")
-    tasks = asking.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / task_tokens).cast("int").alias("tasks"))
-    roles = asking.join(tasks, "visited").select(
-        "doc_id", "copies", "visited", F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int").alias("task"), F.lit(True).alias("asks")
-    ).unionByName(members.withColumnRenamed("group", "visited").join(tasks, "visited").select(
-        "doc_id", "copies", "visited", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks")))
-    # Sorted by document, so that the shingles of a text are made once for all its roles.
-    texts = likely_in(docs, members, "doc_id").join(roles.hint("merge"), "doc_id").select("doc_id", "copies", "visited", "task", "asks", "text")
-    links = saved(texts.mapInArrow(_tokens(size), "doc_id long, copies long, visited long, task int, asks boolean, tokens binary")
-                  .groupBy("visited", "task").applyInArrow(_links(percent), "a long, b long, n long"), "links")
-
-    components = connected_components(links.where("b is not null"), "a", "b").withColumnRenamed("node", "first")
-    counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
-    classes = firsts.join(components, "first", "left").join(counts, "first", "left").select(
-        "set_id", F.coalesce("component", "first").alias("component"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
-    return sets.join(classes, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    asked = saved(_hub_visits(shared, firsts), "hub-visits")
+    one = lambda key: asked.select(F.col(key).alias("set_id"), F.col("hub").alias("visited")).distinct().join(firsts, "set_id").select(F.col("first").alias("doc_id"), "n_shingles", "visited")
+    links = _compared(docs, one("set_id"), one("hub"), size, percent, task_tokens)
+
+    classes = saved(_with_components(firsts.join(able, "set_id", "left_semi"), links), "hub-components")
+    links = links.unionByName(_compared(docs, *_group_visits(shared, classes), size, percent, task_tokens))
+    classes = _with_components(firsts, links).select("set_id", "component")
+    return sets.join(classes, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def one_per_component(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

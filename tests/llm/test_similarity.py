@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 from corpus_builders import ODD_TEXTS, documents, words
-from matchlake.llm.similarity import one_per_component, similar_documents
+from matchlake.llm.similarity import _group_visits, _hub_visits, _parts, _sets, _shared_parts, one_per_component, part_hashes, similar_documents
 
 
 def brute(texts, size, percent):
@@ -10,14 +11,12 @@ def brute(texts, size, percent):
     for text in texts:
         w = words(text, lower=True)
         sets.append({tuple(w[i:i + size]) for i in range(len(w) - size + 1)} if len(w) >= size else {tuple(w)} - {()})
-    label, links = list(range(len(texts))), [0] * len(texts)
+    label = list(range(len(texts)))
     pairs = [(i, j) for i in range(len(texts)) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
     for i, j in pairs:
-        links[i] += 1
-        links[j] += 1
         low, high = sorted((label[i], label[j]))
         label = [low if x == high else x for x in label]
-    return [(i, len(s), label[i], links[i]) for i, s in enumerate(sets)]
+    return [(i, len(s), label[i]) for i, s in enumerate(sets)]
 
 
 def texts(seed):
@@ -59,7 +58,32 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, texts(5))
     kept = one_per_component(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, c, _ in brute(texts(5), 5, 80) if i == c]
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, c in brute(texts(5), 5, 80) if i == c]
+
+
+def test_short_unrelated_texts_do_not_meet():
+    """Sets of few tokens share parts only with sets that share tokens."""
+    rng = np.random.default_rng(4)
+    seen = set()
+    for n in rng.integers(4, 200, 4000):
+        parts = set(part_hashes(np.unique(rng.integers(0, 1 << 64, n, np.uint64)), 80)[0].tolist())
+        assert not parts & seen
+        seen |= parts
+
+
+def test_visits_grow_with_the_family_not_its_square(spark):
+    """Different copies of one text are compared with one hub; few are left for the groups."""
+    rng = random.Random(6)
+    base = [str(rng.randrange(10**6)) for _ in range(200)]
+    family = [" ".join(base[:at] + [f"new{i}"] + base[at + 1:]) for i in range(600) for at in [rng.randrange(200)]]
+    docs = documents(spark, family)
+    sets = docs.selectExpr("doc_id", "cast(text as binary) text").mapInArrow(_sets(5, 80), "doc_id long, n_shingles long, set_id long, need long")
+    classes = sets.selectExpr("set_id", "doc_id first", "n_shingles", "need", "0L component")
+    shared = docs.selectExpr("cast(text as binary) text").mapInArrow(_parts(5, 80, 1), "part int, hashes binary, owners binary").groupBy("part").applyInArrow(_shared_parts, "shared long, set_id long")
+    hubs = _hub_visits(shared, classes)
+    assert hubs.count() <= 600 and hubs.select("hub").distinct().count() <= 3
+    assert _group_visits(shared, classes)[0].count() == 0
+    assert {r.component_id for r in similar_documents(docs, 5, 80).collect()} == {0}
 
 
 def test_empty_table(spark):
