@@ -23,9 +23,10 @@ similar enough; the join finds the components of all links, in four steps:
 Step 1 misses no pair: for sets of up to ``b`` tokens with similarity of at least
 ``percent``, at most ``d = 2b(100 - percent)/(100 + percent)`` tokens are in one
 set only, so at most ``d`` parts differ. There are ``2d + 2`` parts; those that
-a set fills, less ``d``, are the least it shares with a similar set. In small sets
-every token is a part. The few sets that fill too few parts for this bound send their
-empty parts too, so that agreement on them counts. Set sizes are grouped in
+a set fills, less those that may differ, are the least it shares with a similar set.
+The few sets that fill no more parts than may differ send each token as well: two of
+them have tokens in common, and one of them shares a part with any other set like it.
+Set sizes are grouped in
 overlapping classes, since the number of parts depends on size.
 
 Defined results: documents without words have no set, size 0 and no links;
@@ -39,7 +40,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.blobs import by_range, pack, unpack
@@ -49,7 +50,6 @@ from matchlake.llm.words import SPACED_LOWER, mix, split_words, text_chunks, win
 from matchlake.operators.components import connected_components
 
 GROWTH = 1.5
-SMALL = 96  # up to this many tokens, each is a part
 
 
 def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -78,19 +78,15 @@ def part_hashes(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         high = low * GROWTH
         if n <= high / share + 1e-6:
             differing = int((high + high / share) * (100 - percent) / (100 + percent) + 1e-6)
-            if high <= SMALL:
-                needs.append(n - differing)
-                out.append(mix(scrambled + np.uint64(number)))
-            else:
-                parts = 2 * differing + 2
-                part = (tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-                first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
-                sums = np.zeros(parts, np.uint64)
-                sums[part[first]] = np.add.reduceat(scrambled, first)
-                need = len(first) - differing
-                sent = np.arange(parts) if need < 1 else part[first].astype(np.int64)
-                needs.append(max(1, need))
-                out.append(mix(mix(sums[sent]) + sent.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number)))
+            parts = 2 * differing + 2
+            part = (tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+            held = mix(np.add.reduceat(scrambled, first)) + part[first] * np.uint64(0x9E3779B97F4A7C15)
+            out.append(mix(held + np.uint64(2 * number)))
+            if len(first) <= differing:
+                out.append(mix(scrambled + np.uint64(2 * number + 1)))
+            # A set this large differs from a similar one in fewer tokens than the largest of its class.
+            needs.append(max(1, len(first) - int((n + n / share) * (100 - percent) / (100 + percent) + 1e-6)))
         low, number = high, number + 1
     return (np.concatenate(out), min(needs)) if out else (np.zeros(0, np.uint64), 1)
 
@@ -232,23 +228,28 @@ def _with_components(firsts: DataFrame, links: DataFrame) -> DataFrame:
     return firsts.join(components, "first", "left").withColumn("component", F.coalesce("component", "first"))
 
 
-def _group_visits(shared: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _group_visits(shared: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Visits of sets to groups that may link them to another component, and the groups' members."""
     # Of two components the larger is visited, so that a large family asks nobody.
     sizes = classes.groupBy("component").agg(F.count("*").alias("sets"))
-    order = classes.join(sizes, "component").select("set_id", F.struct("sets", "component").alias("of"))
+    order = classes.join(sizes, "component").select("set_id", "n_shingles", F.struct("sets", "component").alias("of"))
     parts = shared.join(order, "set_id")
     top = parts.groupBy("shared").agg(F.min("of").alias("least"), F.max("of").alias("top")).where("least <> top").drop("least")
-    parts = parts.join(top, "shared")
-    able = parts.groupBy("set_id").agg(F.count("*").alias("n"), F.min("shared").alias("near")).join(classes, "set_id").where("n >= need")
-    members = saved(able.repartitionByRange("near", "set_id").sortWithinPartitions("near", "set_id").select(
-        "set_id", F.col("first").alias("doc_id"), "n_shingles", "need", F.shiftright(F.monotonically_increasing_id(), 7).alias("visited")), "set-groups")
-    placed = saved(parts.join(members.select("set_id", "visited"), "set_id"), "open-parts")
-    held = placed.groupBy("shared", "visited").agg(F.max("of").alias("holds"))
-    asking = placed.where("of < top").select("shared", "set_id", "of")
-    visits = (asking.join(held, "shared").where("of < holds").groupBy("set_id", "visited").agg(F.count("*").alias("n"))
-              .join(members.drop("visited"), "set_id").where("n >= need").select("doc_id", "n_shingles", "visited"))
-    return saved(visits, "group-visits"), members.select("doc_id", "n_shingles", "visited")
+    parts = saved(parts.join(top, "shared"), "open-parts")
+    able = parts.groupBy("set_id").agg(F.count("*").alias("n")).join(classes, "set_id").where("n >= need").select("set_id", (F.col("n") - F.col("need") + 1).alias("enough"))
+    # Two sets with that many parts in common share one of the rarest of each, so passages that many texts hold lead nowhere.
+    common = parts.groupBy("shared").agg(F.count("*").alias("sets"))
+    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "shared"))
+    rare = saved(parts.join(able, "set_id").join(common, "shared").withColumn("rarity", rarity).where("rarity <= enough"), "rare-parts")
+    near = rare.where("rarity = 1").select("set_id", F.col("shared").alias("near"))
+    members = saved(near.join(classes, "set_id").repartitionByRange("near", "n_shingles", "set_id").sortWithinPartitions("near", "n_shingles", "set_id").select(
+        "set_id", F.col("first").alias("doc_id"), "n_shingles", F.shiftright(F.monotonically_increasing_id(), 7).alias("visited")), "set-groups")
+    placed = rare.join(members.select("set_id", "visited"), "set_id")
+    held = placed.groupBy("shared", "visited").agg(F.max("of").alias("holds"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    asking = rare.where("of < top").select("shared", "set_id", "n_shingles", "of")
+    alike = f"100 * most >= {percent} * n_shingles and 100 * n_shingles >= {percent} * least"
+    visits = asking.join(held, "shared").where("of < holds").where(alike).select("set_id", "visited").distinct()
+    return saved(visits.join(members.drop("visited"), "set_id").select("doc_id", "n_shingles", "visited"), "group-visits"), members.select("doc_id", "n_shingles", "visited")
 
 
 def similar_documents(docs: DataFrame, size: int, percent: int, task_tokens: int = 1 << 21) -> DataFrame:
@@ -272,7 +273,7 @@ def similar_documents(docs: DataFrame, size: int, percent: int, task_tokens: int
     links = _compared(docs, one("set_id"), one("hub"), size, percent, task_tokens)
 
     classes = saved(_with_components(firsts.join(able, "set_id", "left_semi"), links), "hub-components")
-    links = links.unionByName(_compared(docs, *_group_visits(shared, classes), size, percent, task_tokens))
+    links = links.unionByName(_compared(docs, *_group_visits(shared, classes, percent), size, percent, task_tokens))
     classes = _with_components(firsts, links).select("set_id", "component")
     return sets.join(classes, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

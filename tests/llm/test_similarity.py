@@ -82,7 +82,7 @@ def test_visits_grow_with_the_family_not_its_square(spark):
     shared = docs.selectExpr("cast(text as binary) text").mapInArrow(_parts(5, 80, 1), "part int, hashes binary, owners binary").groupBy("part").applyInArrow(_shared_parts, "shared long, set_id long")
     hubs = _hub_visits(shared, classes)
     assert hubs.count() <= 600 and hubs.select("hub").distinct().count() <= 3
-    assert _group_visits(shared, classes)[0].count() == 0
+    assert _group_visits(shared, classes, 80)[0].count() == 0
     assert {r.component_id for r in similar_documents(docs, 5, 80).collect()} == {0}
 
 
