@@ -82,9 +82,20 @@ def round_spans(rounds: DataFrame, starts: DataFrame,
                                    F.shiftright(F.col("hi").cast("long"), bits))))
 
 
+def live_round_spans(outcomes: DataFrame, bits: int = schemas.TICK_BUCKET_BITS) -> DataFrame:
+    """As ``round_spans``, for the live rounds only and whole: with their ticks before the match start.
+
+    Players can spawn into the first live round before the start marker.
+    """
+    prev = outcomes.select("demo_name", (F.col("round_no") + 1).alias("round_no"), F.col("tick").alias("prev_tick"))
+    spans = outcomes.where("live").join(prev, ["demo_name", "round_no"], "left").select(
+        "demo_name", "round_no", F.coalesce("prev_tick", F.lit(-1 << bits)).alias("lo"), F.col("tick").alias("hi")).where("hi > lo")
+    return spans.withColumn("_b", F.explode(F.sequence(F.shiftright(F.col("lo").cast("long"), bits), F.shiftright(F.col("hi").cast("long"), bits))))
+
+
 def assign_rounds(records: DataFrame, spans: DataFrame,
                   bits: int = schemas.TICK_BUCKET_BITS) -> DataFrame:
-    """Adds ``round_no`` to live records that fall inside a round; others drop out."""
+    """Adds ``round_no`` to records that fall inside one of ``spans``; others drop out."""
     keyed = records.withColumn("_b", F.shiftright(F.col("tick").cast("long"), bits))
     s = spans.select("demo_name", "_b", "round_no", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
     return (keyed.join(s, ["demo_name", "_b"])

@@ -34,26 +34,29 @@ def player_key(steamid: str, name: str) -> Column:
 
 
 def live_round_spans(ge: DataFrame, starts: DataFrame) -> DataFrame:
-    return rounds.round_spans(rounds.numbered_rounds(ge), starts)
+    return rounds.live_round_spans(rounds.round_outcomes(ge, starts))
 
 
-def round_sides(ge: DataFrame, starts: DataFrame, spans: DataFrame) -> DataFrame:
-    """(demo_name, round_no, who, steamid, side): the side of the player's last spawn in the round."""
-    spawns = events.after_start(events.typed_events(ge, "player_spawn",
-                                                    ["player_steamid", "player_name", "teamnum"]), starts)
-    spawns = spawns.where(F.col("teamnum").isin(schemas.SIDE_T, schemas.SIDE_CT)
-                          & F.col("player_steamid").isNotNull())
-    in_round = rounds.assign_rounds(spawns, spans)
-    last = in_round.groupBy("demo_name", "round_no", player_key("player_steamid", "player_name").alias("who")).agg(
+def round_spawns(ge: DataFrame, spans: DataFrame) -> DataFrame:
+    """(demo_name, round_no, who, steamid, side, spawn_tick, spawn_seq): each player's last spawn in each round."""
+    spawns = events.typed_events(ge, "player_spawn", ["player_steamid", "player_name", "teamnum"]).where(
+        F.col("teamnum").isin(schemas.SIDE_T, schemas.SIDE_CT) & F.col("player_steamid").isNotNull())
+    last = rounds.assign_rounds(spawns, spans).groupBy(
+        "demo_name", "round_no", player_key("player_steamid", "player_name").alias("who")).agg(
         F.max(F.struct("tick", "seq", "teamnum", "player_steamid")).alias("s"))
-    return last.select("demo_name", "round_no", "who", F.col("s.player_steamid").alias("steamid"),
-                       F.col("s.teamnum").alias("side"))
+    return last.select("demo_name", "round_no", "who", F.col("s.player_steamid").alias("steamid"), F.col("s.teamnum").alias("side"),
+                       F.col("s.tick").alias("spawn_tick"), F.col("s.seq").alias("spawn_seq"))
+
+
+def round_sides(ge: DataFrame, spans: DataFrame) -> DataFrame:
+    """(demo_name, round_no, who, steamid, side): the side of the player's last spawn in the round."""
+    return round_spawns(ge, spans).drop("spawn_tick", "spawn_seq")
 
 
 def sided_round_kills(ge: DataFrame, starts: DataFrame, spans: DataFrame, sides: DataFrame) -> DataFrame:
     """Live kills inside rounds with both players' sides in that round."""
     kills = events.typed_events(ge, schemas.DEATH_EVENT, ["attacker_steamid", "attacker_name", "player_steamid",
-                                                          "player_name", "headshot", "weapon"])
+                                                          "player_name", "assister", "headshot", "weapon"])
     kills = rounds.assign_rounds(events.after_start(kills, starts), spans)
     kills = kills.withColumn("a_who", F.when(F.col("attacker_steamid").isNotNull(),
                                              player_key("attacker_steamid", "attacker_name")))
@@ -146,8 +149,8 @@ def round_features(ge: DataFrame, headers: DataFrame, early_seconds: float = 30.
     capped damage, detonated utility, and whether the bomb was planted, all of them early.
     """
     starts = events.match_start_ticks(ge)
-    spans = live_round_spans(ge, starts)
-    sides = round_sides(ge, starts, spans)
+    spans = rounds.round_spans(rounds.numbered_rounds(ge), starts)
+    sides = round_sides(ge, live_round_spans(ge, starts))
     kills = sided_round_kills(ge, starts, spans, sides)
     rates = tick_rates(headers)
     freeze_rows = ge.where(F.col("event_name") == "round_freeze_end").select("demo_name", "seq", "tick").distinct()

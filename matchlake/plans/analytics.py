@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.functions import cap_hit
-from matchlake.operators import combat, events, graph, ratings, rounds, tactics
+from matchlake.operators import combat, events, graph, player_rounds, ratings, rounds, tactics
 from matchlake.operators.ordering import running_sum
 from matchlake.plans import stats
 from matchlake.sources import files as demo_files
@@ -287,7 +287,7 @@ def kill_rank(spark: SparkSession, root: str) -> DataFrame:
 def _tactics_inputs(ge: DataFrame):
     starts = events.match_start_ticks(ge)
     spans = tactics.live_round_spans(ge, starts)
-    sides = tactics.round_sides(ge, starts, spans)
+    sides = tactics.round_sides(ge, spans)
     kills = tactics.sided_round_kills(ge, starts, spans, sides)
     return starts, spans, sides, kills
 
@@ -325,35 +325,29 @@ def player_style_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
     return ratings.style_clusters(feats, k, seed)
 
 
-def match_results(ge: DataFrame, players: DataFrame, manifest: DataFrame) -> DataFrame:
-    """(demo_name, match_day, steamid, team, score) for rostered players of decided matches.
+def dated_results(ge: DataFrame, players: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(demo_name, played_at, steamid, team, score) for rostered players of decided matches.
 
-    A team is a roster side label; its rounds are those credited to that
-    starting side in the half scores. The match day comes from the demo's
-    file name, else from the first arrival of its records.
+    A team is a roster label, and its score comes from the rounds that its players
+    won. Day and hour come from the demo's file name, else from the first arrival
+    of its records.
     """
-    halves = rounds.half_scores(ge).where(F.col("winner_starting_side").isNotNull())
-    totals = halves.groupBy("demo_name").agg(
-        F.sum(F.when(F.col("winner_starting_side") == "ct", F.col("rounds")).otherwise(0)).alias("ct"),
-        F.sum(F.when(F.col("winner_starting_side") == "t", F.col("rounds")).otherwise(0)).alias("t"))
-    named = demo_files.manifest_by_name(manifest).select("demo_name", "match_date")
-    arrival = ge.groupBy("demo_name").agg(F.to_date(F.min("ingested_at")).alias("_first"))
-    days = arrival.join(named, "demo_name", "left").select(
-        "demo_name", F.coalesce("match_date", "_first").alias("match_day"))
-    roster = combat.roster_players(players).where(
-        (F.col("steamid") != schemas.NOBODY) & F.col("side").isin("CT", "T"))
-    team = F.lower(F.col("side"))
-    own = F.when(team == "ct", F.col("ct")).otherwise(F.col("t"))
-    other = F.when(team == "ct", F.col("t")).otherwise(F.col("ct"))
-    score = F.when(own > other, 1.0).when(own < other, 0.0).otherwise(0.5)
-    return (roster.join(totals, "demo_name").join(days, "demo_name")
-            .select("demo_name", "match_day", "steamid", team.alias("team"), score.alias("score")))
+    starts = events.match_start_ticks(ge)
+    results = player_rounds.match_results(player_rounds.player_rounds(ge, starts), rounds.round_outcomes(ge, starts), players).where("winner is not null")
+    named = demo_files.manifest_by_name(manifest).where("match_date is not null").select("demo_name", "match_date")
+    hour = F.regexp_extract("demo_name", r"_(\d{2})\.dem$", 1)
+    arrival = ge.groupBy("demo_name").agg(F.min("ingested_at").alias("arrived"))
+    times = arrival.join(named, "demo_name", "left").select("demo_name", F.coalesce(
+        F.try_to_timestamp(F.concat_ws(" ", "match_date", hour), F.lit("yyyy-MM-dd HH")), F.col("match_date").cast("timestamp"), "arrived").alias("played_at"))
+    teams = combat.player_sides(players).where(F.col("side").isin("CT", "T")).withColumnRenamed("side", "team")
+    score = F.when(F.col("winner") == "draw", 0.5).when(F.col("winner") == F.col("team"), 1.0).otherwise(0.0)
+    return teams.join(results, "demo_name").join(times, "demo_name").select("demo_name", "played_at", "steamid", "team", score.alias("score"))
 
 
 def player_elo(spark: SparkSession, root: str, k_factor: float = 32.0) -> DataFrame:
-    """Elo rating per player after all matches, updated match day by match day."""
+    """Elo rating per player after all matches, updated match by match in the order played."""
     t = load_tables(spark, root)
-    return ratings.elo(match_results(t.game_events, t.players, t.demo_manifest()), k_factor)
+    return ratings.elo(dated_results(t.game_events, t.players, t.demo_manifest()), k_factor)
 
 
 def round_winner_model(spark: SparkSession, root: str, early_seconds: float = 30.0) -> DataFrame:

@@ -28,7 +28,7 @@ def _match(spark):
 def _inputs(ge):
     starts = events.match_start_ticks(ge)
     spans = tactics.live_round_spans(ge, starts)
-    sides = tactics.round_sides(ge, starts, spans)
+    sides = tactics.round_sides(ge, spans)
     return starts, sides, tactics.sided_round_kills(ge, starts, spans, sides)
 
 
