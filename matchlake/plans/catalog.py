@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.plans import analytics, checks, exchange, ingest, players, report, stats, steps
+from matchlake.plans import analytics, checks, exchange, ingest, players, report, stats, steps, typed_tables
 from matchlake.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -121,6 +121,7 @@ JOBS: dict[str, Job] = {
     "player_style_clusters": analytics.player_style_clusters,
     "player_elo": analytics.player_elo,
     "round_winner_model": analytics.round_winner_model,
+    "typed_event_tables": typed_tables.typed_event_tables,
     "player_rounds": players.player_rounds,
     "match_results": players.match_results,
     "advanced_scoreboard": players.advanced_scoreboard,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlake import schemas
 from matchlake.functions import cap_hit, crc32_hex, date_slice, file_name, parse_date, side_label, strip_suffix
@@ -16,7 +17,7 @@ from matchlake.operators import combat, events, profile, rounds
 from matchlake.plans import ingest, report, stats
 from matchlake.session import new_output_dir
 from matchlake.sources import files as demo_files
-from matchlake.sources.sinks import read_json, read_table, write_csv, write_json, write_table
+from matchlake.sources.sinks import read_csv, read_json, read_table, write_json_replacing, write_replacing, write_table
 from matchlake.sources.tables import load_tables
 from matchlake.streaming import jobs as streaming
 
@@ -58,34 +59,35 @@ def header_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes the roster as CSV (header row, exact text) and reads it back by name."""
+    """Writes the roster as CSV (header row, exact text), replacing that of the same demos, and reads it back."""
     out = out or new_output_dir(spark, "csv_sink")
-    df = load_tables(spark, root).players
-    write_csv(df, out)
-    back = spark.read.options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
-                              ignoreTrailingWhiteSpace="false").schema(schemas.PLAYERS).csv(out)
-    return back
+    roster = load_tables(spark, root).players
+    write_replacing(roster, out, roster.schema, "csv")
+    return read_csv(spark, out, T.StructType([*roster.schema, T.StructField("bucket", T.IntegerType())])).drop("bucket")
 
 
 def split_by_event_type(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes rosters, headers and all events by type (one partitioned write); returns rows per table."""
+    """Writes rosters, headers and all events by type (one partitioned write); returns rows per table.
+
+    Another run replaces the event types it has, and the rosters and headers of its demos.
+    """
     t = load_tables(spark, root)
     out = out or new_output_dir(spark, "split")
     clean, _ = ingest.clean_events(t.game_events, t.match_ids())
     write_table(clean, f"{out}/events", ["event_name"])
     written = read_table(spark, f"{out}/events").select(F.col("event_name").cast("string").alias("table"))
     for name, table in (("players", roster_table(spark, root)), ("match_headers", header_table(spark, root))):
-        write_table(table, f"{out}/{name}")
+        write_replacing(table, f"{out}/{name}", table.schema)
         written = written.unionByName(read_table(spark, f"{out}/{name}").select(F.lit(name).alias("table")))
     return written.groupBy("table").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def report_json_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes the labelled reports as JSON (nulls kept) and reads them back."""
+    """Writes the labelled reports as JSON (nulls kept), replacing those of the same demos, and reads them back."""
     out = out or new_output_dir(spark, "report_sink")
     t = load_tables(spark, root)
     df = report.labelled_reports(t.game_events, t.players, t.match_headers, t.demo_manifest())
-    write_json(df, out)
+    write_json_replacing(df, out, report.ANALYSIS_SCHEMA)
     return read_json(spark, out, report.ANALYSIS_SCHEMA)
 
 

@@ -30,6 +30,10 @@ CSV_WRITE = {
 }
 
 
+CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+
+
 def _writer(df: DataFrame, partition_by: Sequence[str]):
     """Partitioned writes replace only the partitions present in ``df``; a write
     without partitions never replaces anything and fails if the folder exists."""
@@ -57,6 +61,10 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str
     return path
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**CSV_READ).csv(path)
+
+
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """JSON Lines with every field written, nulls included."""
     _writer(df, partition_by).option("ignoreNullFields", "false").json(path)
@@ -84,10 +92,10 @@ def write_replacing(df: DataFrame, path: str, schema: T.StructType, file_format:
         new = new.checkpoint(eager=True)
         touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
         stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
-        old = spark.read.schema(stored).format(file_format).load(path).where(F.col("bucket").isin(touched))
+        old = spark.read.schema(stored).options(**(CSV_READ if file_format == "csv" else {})).format(file_format).load(path).where(F.col("bucket").isin(touched))
         kept = old.join(new.select(key).distinct(), key, "left_anti")
         new = new.unionByName(kept.select(*new.columns)).checkpoint(eager=True)
-    (write_json if file_format == "json" else write_table)(new, path, ["bucket"])
+    {"json": write_json, "csv": write_csv, "parquet": write_table}[file_format](new, path, ["bucket"])
     return path
 
 

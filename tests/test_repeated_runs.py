@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -30,6 +31,26 @@ def test_batches_of_one_day_keep_their_rows(spark, tmp_path):
     assert ingest.event_log_ingest(spark, even, out).count() == both
 
 
+def test_overlapping_batches_give_one_row_per_record(spark, tmp_path):
+    """The second batch holds half of the first one's records again."""
+    some = tables(spark, tmp_path / "some", F.col("seq") % 4 < 2)
+    more = tables(spark, tmp_path / "more", F.col("seq") % 4 > 0)
+    out = str(tmp_path / "out")
+    ingest.event_log_ingest(spark, some, out)
+    both = ingest.event_log_ingest(spark, more, out)
+    everything = ingest.event_log_ingest(spark, tables(spark, tmp_path / "all", F.lit(True)))
+    assert rows_of(both) == rows_of(everything)
+
+
+@pytest.mark.parametrize("sink", [steps.csv_sink, steps.report_json_sink, steps.split_by_event_type])
+def test_sinks_replace_an_earlier_run(spark, tmp_path, sink):
+    folder, out = f"{os.environ['TEST_DATA_DIR']}/sf0.001", str(tmp_path / "out")
+    first = rows_of(sink(spark, folder, out))
+    assert first and rows_of(sink(spark, folder, out)) == first
+    if sink is steps.csv_sink:
+        assert first == rows_of(spark.read.parquet(table_path(folder, "players")))
+
+
 def test_analysis_runs_twice_and_on_clean_input(spark, tmp_path):
     clean = tables(spark, tmp_path / "clean", F.try_parse_json("attrs").isNotNull())
     out = str(tmp_path / "out")
