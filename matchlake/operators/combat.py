@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.functions import cap_hit
+from matchlake.session import shared_dir
 
 
 def _not_nobody(c: str) -> Column:
@@ -132,9 +133,12 @@ def pivot_weapons(long: DataFrame, key: str, value: str, weapons: Sequence[str]
     """One column per weapon (sorted by name), gaps as 0.
 
     Without an explicit list the weapon names are discovered with one
-    distinct query; the list is bounded by the game's arsenal, not the data.
+    distinct query; the list is bounded by the game's arsenal, not the data. The
+    counts are kept for both steps.
     """
     if weapons is None:
+        shared_dir(long.sparkSession)
+        long = long.checkpoint()
         weapons = [r[0] for r in long.select("weapon").distinct().orderBy("weapon").collect()]
     wide = long.groupBy("demo_name", key).pivot("weapon", list(weapons)).agg(F.sum(value))
     return wide.fillna(0, subset=list(weapons))

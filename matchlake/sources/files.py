@@ -9,6 +9,8 @@ a SHA-256 digest, and the date embedded in its name.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ MANIFEST_COLUMNS = ["path", "file_name", "stem", "match_id", "sha256", "length",
                     "modification_time", "match_date_raw", "match_date"]
 
 
+def local_uri(uri: str) -> str:
+    """A path as Spark lists it, in the form that Arrow's file systems open."""
+    quoted = uri.replace("%", "%25").replace(" ", "%20")
+    return re.sub("^(file:)?/+", "file:///", quoted)
+
+
 def list_demo_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """The ``.dem`` files of a folder as a binary-file listing.
 
