@@ -16,47 +16,54 @@ document is hit. Further columns of either table are ignored.
 
 from __future__ import annotations
 
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.words import ALPHANUMERIC_LOWER, covered, split_words, text_chunks, window_hashes, windows
+from matchlake.llm.words import ALPHANUMERIC_LOWER, covered, split_words, text_chunks, windows
 
 _FILTER_BITS = 20
 
 
 class ItemWindows:
-    """Hash set of the items' windows, by window length."""
+    """Hash set of the items' windows: sorted hashes by window length, each with its place in the items' words.
+
+    Its arrays take a few times the size of the items' text, whatever the text.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], size: int):
-        found: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        for item_id, text in items:
-            words = split_words([text], ALPHANUMERIC_LOWER)
-            length = min(size, len(words.hashes))
-            for i, h in enumerate(window_hashes(words.hashes, length) if length else ()):
-                found[length][int(h)][words.phrase(i, i + length)].add(item_id)
-        self.phrases = {length: {h: dict(p) for h, p in by_hash.items()} for length, by_hash in found.items()}
-        self.filters = {}
-        for length, by_hash in self.phrases.items():
+        self.ids = [item_id for item_id, _ in items]
+        self.words = split_words([text for _, text in items], ALPHANUMERIC_LOWER)
+        self.item_of, n_words = self.words.text_of.astype(np.int32), np.diff(self.words.first)
+        self.windows = {}
+        for length in np.unique(np.minimum(n_words[n_words > 0], size)).tolist():
+            hashes, at = windows(self.words, length)
+            if length < size:  # only items of that many words are one window
+                own = n_words[self.item_of[at]] == length
+                hashes, at = hashes[own], at[own]
+            order = np.argsort(hashes, kind="stable")
             seen = np.zeros(1 << _FILTER_BITS, bool)
-            seen[np.fromiter(by_hash, np.uint64, len(by_hash)) >> np.uint64(64 - _FILTER_BITS)] = True
-            self.filters[length] = seen
+            seen[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+            self.windows[length] = hashes[order], at[order], seen
 
     def scan(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
         """First word of each text, which words are hit, and the items found in each text."""
         words = split_words(texts, ALPHANUMERIC_LOWER)
         text_of, hit = words.text_of, np.zeros(len(words.hashes), bool)
         items: list[set[str]] = [set() for _ in texts]
-        for length, by_hash in self.phrases.items():
+        for length, (known, places, seen) in self.windows.items():
             hashes, at = windows(words, length)
-            likely = np.flatnonzero(self.filters[length][hashes >> np.uint64(64 - _FILTER_BITS)])
-            starts = []
-            for h, start in zip(hashes[likely].tolist(), at[likely].tolist()):
-                if h in by_hash and (ids := by_hash[h].get(words.phrase(start, start + length))):
-                    items[text_of[start]] |= ids
+            likely = np.flatnonzero(seen[hashes >> np.uint64(64 - _FILTER_BITS)])
+            first, last = (np.searchsorted(known, hashes[likely], side) for side in ("left", "right"))
+            starts, ids = [], {}
+            for start, a, b in zip(*(x[last > first].tolist() for x in (at[likely], first, last))):
+                phrase = words.phrase(start, start + length)
+                if (found := ids.get(phrase)) is None:
+                    found = ids[phrase] = {self.ids[self.item_of[i]] for i in places[a:b].tolist() if self.words.phrase(i, i + length) == phrase}
+                if found:
+                    items[text_of[start]] |= found
                     starts.append(start)
             if starts:
                 hit |= covered(np.array(starts), length, len(hit))
@@ -87,7 +94,7 @@ def _scanner(shared, last: bool):
     return scan
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, block_bytes: int = 32 << 20) -> DataFrame:
+def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, block_bytes: int = 8 << 20) -> DataFrame:
     """Per document: ``doc_id, n_words, n_hit, hits, items``.
 
     ``hits`` marks the hit words, one bit each from the first word on (null

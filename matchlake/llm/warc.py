@@ -32,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.ranges import default_blocks
 from matchlake.llm.storage import saved
 
 MAGIC = b"\x1f\x8b\x08"
@@ -182,4 +183,6 @@ def read_archives(archives: DataFrame, range_bytes: int = 8 << 20, payloads: boo
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
     parts = archives.select("path", "length", start.alias("start")).select("path", "start", F.least("length", F.col("start") + range_bytes).alias("stop"))
     schema = "record_id string, record_type string, target_uri string, refers_to string, payload_bytes long, payload_digest string"
-    return parts.repartition("path", "start").mapInArrow(_reader(payloads), schema + ", payload binary" * payloads)
+    # Without a number, Spark would merge these few small rows into one task.
+    tasks = min(parts.count(), 16 * max(archives.sparkSession.sparkContext.defaultParallelism, default_blocks(archives)))
+    return parts.repartition(max(1, tasks)).mapInArrow(_reader(payloads), schema + ", payload binary" * payloads)

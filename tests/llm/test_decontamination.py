@@ -1,4 +1,6 @@
 import hashlib
+import pickle
+import random
 import re
 
 from corpus_builders import ODD_TEXTS, documents
@@ -57,3 +59,11 @@ def test_empty_tables_and_clean_documents(spark):
     kept = d.without_benchmark_documents(docs, spark.createDataFrame([(1, ITEM, "x")], "item_id long, text string, lang string"))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_size_of_the_hash_set():
+    """The set that every task holds stays within a few times the items' text."""
+    rng = random.Random(1)
+    items = [(str(i), " ".join(f"w{rng.randrange(10**6)}" for _ in range(400)).encode()) for i in range(300)]
+    held = pickle.dumps(d.ItemWindows(items, 10))
+    assert len(held) < 12 * sum(len(t) for _, t in items) + 2 * (1 << 20)

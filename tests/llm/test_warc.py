@@ -2,10 +2,12 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 
 import pytest
 from matchlake.llm import warc
 from matchlake.session import new_output_dir
+from pyspark.sql import functions as F
 
 PAGES = [(5, "http://a", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "http://b\r\nX: y", None), (4, "", ""), (9, "http://c", "é" * 200_000),
          (7, "http://d", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n"), (8, "http://e", "<p>same</p>")]
@@ -45,3 +47,10 @@ def test_damage_and_false_magic_are_skipped():
 
 def test_empty_table(spark):
     assert warc.read_archives(warc.write_archives(pages(spark, []), new_output_dir(spark, "warc"))).count() == 0
+
+
+def test_ranges_are_read_by_several_tasks(spark, tmp_path):
+    table = spark.createDataFrame([(i, "u", str(random.Random(i).random()) * 50) for i in range(400)], "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(table, str(tmp_path)), range_bytes=4096)
+    assert records.count() == 400
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
