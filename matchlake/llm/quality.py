@@ -1,19 +1,24 @@
 """Text quality by perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of four-character
-sequences over 64 character classes. Its counts come from all trusted documents;
-lower orders count how many different characters precede a sequence. Discounts
-and context totals are computed and joined to the counts in Spark, sharded by
-sequence. The class alphabet bounds the result to 64**4 sequences whatever the
-size of the corpus, so every task can hold it, and each document is scored where
-it lies instead of sending its sequences to the counts.
+The model is an interpolated modified Kneser-Ney model of five-character
+sequences. Characters count as they are, in any script; only white space and
+control characters are one sign, the break. The counts are a Spark table that
+grows with the corpus. Lower orders count how many different characters precede
+a sequence; discounts, context totals and the share of the lower order are
+aggregated and joined in Spark, sharded by sequence.
+
+Documents are dealt into blocks. Each block asks for the probabilities of its
+distinct sequences by a join, and scores its texts with the answers. So texts
+move once, and a sequence once per block instead of once per document.
 
 A document passes if its perplexity is at most the ``quantile`` of the trusted
-documents in its own language.
+documents in its own language. One in ``held_out`` trusted documents is kept
+from the counts, and only these set the thresholds.
 
 Defined results: a text without characters has no perplexity and passes; a
-language (null is one) without trusted documents uses the quantile of all
-trusted documents; without any trusted document everything passes.
+language (null is one) without held-out documents uses the quantile of all
+held-out documents; if there are none at all, the documents learned from take
+their place; without any trusted document everything passes.
 """
 
 from __future__ import annotations
@@ -22,121 +27,154 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.id_filter import likely_in
-from matchlake.llm.words import text_chunks
+from matchlake.llm.words import mix, text_chunks
 from matchlake.session import shared_dir
 
-ORDER = 4
-CLASSES = 64
-
+ORDER = 5
+_PLACES = np.arange(ORDER)
+_FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
 
-def _class_table() -> np.ndarray:
-    """Class of each byte: 0 for breaks, letters, then other signs; later bytes of a character keep four bits."""
-    table = np.full(256, 34, np.uint8)
-    table[:33] = 0
-    table[97:123] = np.arange(1, 27)
-    table[65:91] = 27
-    table[48:58] = 28
-    for i, sign in enumerate(b".,'-|"):
-        table[sign] = 29 + i
-    table[128:192] = 35 + (np.arange(64) & 15)
-    table[192:] = 51 + (np.arange(64) & 7)
-    return table
 
+def _keys(characters: Sequence[np.ndarray]) -> np.ndarray:
+    """64-bit hash of each sequence, from its first characters, second characters and so on."""
+    return sum(c.astype(np.uint64) * f for c, f in zip(characters, _FACTORS))
 
-_CLASS = _class_table()
 
-
-def sequences(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the sequence that ends at each byte, and where each text starts.
+def sequences(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sequence that ends at each character, as a hash and a place in ``codes``, and where each text starts.
 
     A text is read as if breaks came before it.
     """
-    gap = b" " * (ORDER - 1)
-    classes = _CLASS[np.frombuffer(gap + gap.join(texts), np.uint8)].astype(np.int32)
-    grams = np.zeros(max(0, len(classes) - ORDER + 1), np.int32)
-    for k in range(ORDER):
-        grams = grams * CLASSES + classes[k:len(grams) + k]
-    lengths = np.array([len(t) for t in texts])
-    starts = np.cumsum(lengths + ORDER - 1) - lengths - ORDER + 1
-    own = np.ones(len(grams) + ORDER, bool)
-    for k in range(ORDER - 1):
-        own[(starts + lengths + k)] = False
-    return grams[own[:len(grams)]], np.append(0, np.cumsum(lengths))
-
-
-def _count(batches):
-    total = np.zeros(CLASSES ** ORDER, np.int32)
+    decoded = [t.decode(errors="replace") for t in texts]
+    gap = " " * (ORDER - 1)
+    codes = np.frombuffer((gap + gap.join(decoded)).encode("utf-32-le"), np.uint32)
+    codes = np.where(codes < 32, np.uint32(32), codes)
+    lengths = np.array([len(t) for t in decoded])
+    places = np.arange(lengths.sum()) + np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
+    keys = _keys([codes[k:len(codes) - ORDER + 1 + k] for k in _PLACES])
+    return keys[places], places, codes, np.append(0, np.cumsum(lengths))
+
+
+def distinct_sequences(texts: Sequence[bytes]) -> pa.Table:
+    """``gram, n``: the different sequences of some texts and how often they occur."""
+    keys, places, codes, _ = sequences(texts)
+    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+    grams = np.ascontiguousarray(codes[places[first][:, None] + _PLACES]).view(f"<U{ORDER}").ravel()
+    return pa.table({"gram": pa.array(grams.tolist(), pa.string()), "n": pa.array(n, pa.int64())})
+
+
+def _merged(held: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(held).group_by("gram").aggregate([("n", "sum")]).rename_columns(["gram", "n"])
+
+
+def _count(batches, limit: int = 1 << 21):
+    """Counts of the sequences in a task's texts, merged before they are sent."""
+    held = []
     for batch in batches:
         for _, chunk in text_chunks(batch.column("text").to_pylist()):
-            found, n = np.unique(sequences(chunk)[0], return_counts=True)
-            total[found] += n.astype(np.int32)
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], names=["gram", "n"])
+            held.append(distinct_sequences(chunk))
+            if sum(map(len, held)) > limit:
+                held = [_merged(held)]
+                if len(held[0]) > limit // 2:
+                    yield from held.pop().to_batches()
+    if held:
+        yield from _merged(held).to_batches()
+
 
+def _interpolated(level: DataFrame, lower: DataFrame | None) -> DataFrame:
+    """``gram, p``: probability of the last character of each sequence of ``level``.
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    """``gram, share, left``: discounted probability of a sequence and what its context leaves over."""
-    seen = dict(counts.where("n <= 4").groupBy("n").count().collect())
+    ``level`` holds ``gram, n``, with 0 for sequences that trusted text lacks;
+    ``lower`` has the probabilities of the same sequences without their first character.
+    """
+    seen = dict(level.where("n between 1 and 4").groupBy("n").count().collect())
     one, two, three, four = (seen.get(n, 0) for n in (1, 2, 3, 4))
     part = one / (one + 2 * two) if one else 0.5
     cut = [min(max(k - (k + 1) * part * b / a, 0.1), k - 0.1) if a and b else 0.5 for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
-    discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-    counts = counts.withColumn("context", F.shiftright("gram", 6)).withColumn("discount", discount)
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("taken"))
-    return counts.join(contexts, "context").select("gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share"), (F.col("taken") / F.col("total")).alias("left"))
-
-
-def kneser_ney(counts: DataFrame) -> np.ndarray:
-    """Log probability of the last character of every sequence, from ``gram, n``."""
-    orders = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        orders.append(orders[-1].groupBy((F.col("gram") % CLASSES ** order).alias("gram")).agg(F.count("*").alias("n")))
-    lower = np.full(CLASSES, 1 / CLASSES, np.float32)
-    for order, level in enumerate(reversed(orders), 1):
-        rows = _discounted(level).toPandas()
-        gram = rows["gram"].to_numpy(np.int64)
-        left = np.ones(CLASSES ** (order - 1), np.float32)
-        left[gram // CLASSES] = rows["left"]
-        # A context leaves its rest to the sequence without its first character.
-        table = (left.reshape(-1, len(lower) // CLASSES, 1) * lower.reshape(1, -1, CLASSES)).reshape(-1)
-        table[gram] += rows["share"].to_numpy(np.float32)
-        lower = table
-    return np.log(lower)
-
-
-def _perplexity(shared):
-    def score(batches):
-        model = shared.value
-        for batch in batches:
-            found = []
-            for _, chunk in text_chunks(batch.column("text").to_pylist()):
-                grams, first = sequences(chunk)
-                sums = np.append(0, np.cumsum(model[grams], dtype=np.float64))[first]
-                found += [float(np.exp(-s / n)) if n else None for s, n in zip(np.diff(sums), np.diff(first).tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(found, pa.float64())], names=["doc_id", "lang", "perplexity"])
+    discount = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+    # A context is followed by at most as many sequences as there are characters.
+    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
+    level = level.withColumn("discount", discount).withColumn("total", F.sum("n").over(context)).withColumn("taken", F.sum("discount").over(context))
+    if lower is None:
+        level = level.withColumn("rest", 1 / (F.count("*").over(context)))
+    else:
+        level = level.withColumn("end", F.expr("substring(gram, 2)")).join(lower.select(F.col("gram").alias("end"), F.col("p").alias("rest")), "end")
+    known = (F.col("n") - F.col("discount") + F.col("taken") * F.col("rest")) / F.col("total")
+    return level.select("gram", F.when(F.col("total") > 0, known).otherwise(F.col("rest")).alias("p"))
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``gram, p`` for every sequence of ``counts`` (``gram, n``; n may be 0)."""
+    levels = [counts]
+    for _ in range(ORDER - 1):
+        levels.append(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")).checkpoint())
+    lower = None
+    for level in reversed(levels):
+        lower = _interpolated(level, lower).checkpoint()
+    return lower
+
+
+def _ask(block: pa.Table) -> pa.Table:
+    held = [distinct_sequences(chunk) for _, chunk in text_chunks(block.column("text").to_pylist())]
+    grams = _merged(held).column("gram")
+    return pa.table({"block": pa.repeat(block.column("block")[0], len(grams)), "gram": grams})
+
+
+def _score(id_type: pa.DataType):
+    def score(block: pa.Table, model: pa.Table) -> pa.Table:
+        grams = np.array(model.column("gram").to_pylist(), f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
+        keys = _keys(grams.T)
+        order = np.argsort(keys)
+        keys, logs = keys[order], np.log(model.column("p").to_numpy())[order]
+        found = []
+        for _, chunk in text_chunks(block.column("text").to_pylist()):
+            own, _, _, first = sequences(chunk)
+            different, back = np.unique(own, return_inverse=True)
+            sums = np.append(0, np.cumsum(logs[np.searchsorted(keys, different)][back]))[first] if len(own) else np.zeros(len(first))
+            found += [float(np.exp(-s / n)) if n else None for s, n in zip(np.diff(sums), np.diff(first).tolist())]
+        return pa.table({"doc_id": block.column("doc_id").cast(id_type), "lang": block.column("lang").cast(pa.string()), "perplexity": pa.array(found, pa.float64())})
     return score
 
 
-def document_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
+def perplexities(docs: DataFrame, model: DataFrame, block_bytes: int = 16 << 20) -> DataFrame:
+    """``doc_id, lang, perplexity`` of every document; ``model`` knows all their sequences.
+
+    Blocks hold about ``block_bytes`` of text; a task handles one block at a time.
+    """
+    total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(total // block_bytes) + 1
+    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+    answers = placed.groupBy("block").applyInArrow(_ask, "block int, gram string").join(model, "gram").select("block", "gram", "p")
+    id_type = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
+    return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score(id_type), f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, perplexity double")
+
+
+def document_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, held_out: int = 5) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, passes`` for every document.
 
-    ``trusted`` holds the ids (``doc_id``) of the documents to learn from.
+    ``trusted`` holds the ids (``doc_id``) of the documents to learn from. With
+    ``held_out`` 0 all of them are learned from and set the thresholds too.
     """
     shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
-    trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
-    counts = likely_in(docs, trusted, "doc_id").join(trusted, "doc_id", "left_semi").select("text").mapInArrow(_count, "gram long, n long")
-    counts = counts.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(counts))
-    scores = docs.mapInArrow(_perplexity(model), f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, perplexity double").checkpoint()
-    known = scores.join(trusted, "doc_id", "left_semi")
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(held_out)) == 0 if held_out else F.lit(False)
+    trusted = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("aside", aside)
+    learned = trusted.where("not aside").select("doc_id")
+    known = likely_in(docs, learned, "doc_id").join(learned, "doc_id", "left_semi").select("text").mapInArrow(_count, "gram string, n long")
+    asked = docs.select("text").mapInArrow(_count, "gram string, n long").withColumn("n", F.lit(0).cast("long"))
+    model = kneser_ney(known.unionByName(asked).groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
+    scores = perplexities(docs, model).checkpoint()
+
+    judged = scores.join(trusted, "doc_id").where("perplexity is not null")
     at = F.percentile_approx("perplexity", quantile, 10_000).alias("own")
-    overall = known.agg(at).first()[0]
-    limits = known.groupBy("lang").agg(at).withColumnRenamed("lang", "of")
-    threshold = F.coalesce("own", F.lit(overall).cast("double"))
+    overall = dict(judged.groupBy("aside").agg(at).collect())
+    setters = judged.where(F.col("aside") == F.lit(True in overall))
+    limits = setters.groupBy("lang").agg(at).withColumnRenamed("lang", "of")
+    threshold = F.coalesce("own", F.lit(overall.get(True, overall.get(False))).cast("double"))
     return scores.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("passes"))
