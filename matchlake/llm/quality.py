@@ -1,6 +1,6 @@
 """Text quality by perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of five-character
+The model is an interpolated modified Kneser-Ney model of four-character
 sequences. Characters count as they are, in any script; only white space and
 control characters are one sign, the break. The counts are a Spark table that
 grows with the corpus. Lower orders count how many different characters precede
@@ -34,7 +34,7 @@ from matchlake.llm.id_filter import likely_in
 from matchlake.llm.words import mix, text_chunks
 from matchlake.session import shared_dir
 
-ORDER = 5
+ORDER = 4
 _PLACES = np.arange(ORDER)
 _FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -71,7 +71,7 @@ def _merged(held: list[pa.Table]) -> pa.Table:
     return pa.concat_tables(held).group_by("gram").aggregate([("n", "sum")]).rename_columns(["gram", "n"])
 
 
-def _count(batches, limit: int = 1 << 21):
+def _count(batches, limit: int = 1 << 20):
     """Counts of the sequences in a task's texts, merged before they are sent."""
     held = []
     for batch in batches:

@@ -7,13 +7,13 @@ from matchlake.llm import quality as q
 
 
 def characters(text):
-    return [" "] * 4 + [" " if c < " " else c for c in text]
+    return [" "] * 3 + [" " if c < " " else c for c in text]
 
 
 def plain_model(texts, alphabet):
     """Interpolated modified Kneser-Ney by its textbook formulas."""
-    counts = [Counter(tuple(c[i:i + 5]) for t in texts for c in [characters(t)] for i in range(len(c) - 4))]
-    for _ in range(4):
+    counts = [Counter(tuple(c[i:i + 4]) for t in texts for c in [characters(t)] for i in range(len(c) - 3))]
+    for _ in range(3):
         counts.append(Counter(g[1:] for g in counts[-1]))
     counts.reverse()
     discounts, contexts = [], []
@@ -41,11 +41,11 @@ def plain_model(texts, alphabet):
 def test_perplexity_matches_the_formulas(spark):
     texts = ["the cat sat on the mat.", "the dog sat, too", "Été à la mer", "THE MAT", "", None, "cat|dog 12", "zzz qqq", "Мать\tи 河水流过"]
     rows = {r.doc_id: r for r in q.document_quality(documents(spark, texts), spark.createDataFrame([(0,), (1,), (2,), (2,), (99,)], "doc_id long"), held_out=0).collect()}
-    p = plain_model(texts[:3], len({c for t in texts for c in characters(t or "")[4:]}))
+    p = plain_model(texts[:3], len({c for t in texts for c in characters(t or "")[3:]}))
     for i, text in enumerate(texts):
         if text:
             c = characters(text)
-            want = math.exp(-sum(math.log(p(tuple(c[k:k + 5]))) for k in range(len(c) - 4)) / (len(c) - 4))
+            want = math.exp(-sum(math.log(p(tuple(c[k:k + 4]))) for k in range(len(c) - 3)) / (len(c) - 3))
             assert math.isclose(rows[i].perplexity, want, rel_tol=1e-4)
         else:
             assert rows[i].perplexity is None and rows[i].passes
