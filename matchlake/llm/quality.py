@@ -23,6 +23,7 @@ their place; without any trusted document everything passes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -118,8 +119,19 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return lower
 
 
+def _compress(batches):
+    """Texts as small as they get before they move; the shuffle's own compression saves little on them."""
+    for batch in batches:
+        texts = [zlib.compress(t or b"", 1) for t in batch.column("text").to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+
+def _texts(block: pa.Table) -> list[bytes]:
+    return [zlib.decompress(t) for t in block.column("text").to_pylist()]
+
+
 def _ask(block: pa.Table) -> pa.Table:
-    held = [distinct_sequences(chunk) for _, chunk in text_chunks(block.column("text").to_pylist())]
+    held = [distinct_sequences(chunk) for _, chunk in text_chunks(_texts(block))]
     grams = _merged(held).column("gram")
     return pa.table({"block": pa.repeat(block.column("block")[0], len(grams)), "gram": grams})
 
@@ -131,7 +143,7 @@ def _score(id_type: pa.DataType):
         order = np.argsort(keys)
         keys, logs = keys[order], np.log(model.column("p").to_numpy())[order]
         found = []
-        for _, chunk in text_chunks(block.column("text").to_pylist()):
+        for _, chunk in text_chunks(_texts(block)):
             own, _, _, first = sequences(chunk)
             different, back = np.unique(own, return_inverse=True)
             sums = np.append(0, np.cumsum(logs[np.searchsorted(keys, different)][back]))[first] if len(own) else np.zeros(len(first))
@@ -147,7 +159,8 @@ def perplexities(docs: DataFrame, model: DataFrame, block_bytes: int = 16 << 20)
     """
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
-    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    placed = placed.mapInArrow(_compress, placed.schema).repartition(blocks, "block")
     answers = placed.groupBy("block").applyInArrow(_ask, "block int, gram string").join(model, "gram").select("block", "gram", "p")
     id_type = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
