@@ -325,23 +325,34 @@ def player_style_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
     return ratings.style_clusters(feats, k, seed)
 
 
-def dated_results(ge: DataFrame, players: DataFrame, manifest: DataFrame) -> DataFrame:
-    """(demo_name, played_at, steamid, team, score) for rostered players of decided matches.
-
-    A team is a roster label, and its score comes from the rounds that its players
-    won. Day and hour come from the demo's file name, else from the first arrival
-    of its records.
-    """
+def match_winners(ge: DataFrame, players: DataFrame) -> DataFrame:
+    """Rounds won by each roster label per match, and the label that won (see ``player_rounds.match_results``)."""
     starts = events.match_start_ticks(ge)
-    results = player_rounds.match_results(player_rounds.player_rounds(ge, starts), rounds.round_outcomes(ge, starts), players).where("winner is not null")
+    return player_rounds.match_results(player_rounds.player_rounds(ge, starts), rounds.round_outcomes(ge, starts), players)
+
+
+def match_times(ge: DataFrame, manifest: DataFrame) -> DataFrame:
+    """When each match was played: day and hour from the demo's file name, else the first arrival of its records."""
     named = demo_files.manifest_by_name(manifest).where("match_date is not null").select("demo_name", "match_date")
     hour = F.regexp_extract("demo_name", r"_(\d{2})\.dem$", 1)
     arrival = ge.groupBy("demo_name").agg(F.min("ingested_at").alias("arrived"))
-    times = arrival.join(named, "demo_name", "left").select("demo_name", F.coalesce(
+    return arrival.join(named, "demo_name", "left").select("demo_name", F.coalesce(
         F.try_to_timestamp(F.concat_ws(" ", "match_date", hour), F.lit("yyyy-MM-dd HH")), F.col("match_date").cast("timestamp"), "arrived").alias("played_at"))
+
+
+def scored_results(results: DataFrame, times: DataFrame, players: DataFrame) -> DataFrame:
+    """(demo_name, played_at, steamid, team, score) for rostered players of decided matches.
+
+    A team is a roster label, and its score comes from the rounds that its players won.
+    """
     teams = combat.player_sides(players).where(F.col("side").isin("CT", "T")).withColumnRenamed("side", "team")
     score = F.when(F.col("winner") == "draw", 0.5).when(F.col("winner") == F.col("team"), 1.0).otherwise(0.0)
-    return teams.join(results, "demo_name").join(times, "demo_name").select("demo_name", "played_at", "steamid", "team", score.alias("score"))
+    return teams.join(results.where("winner is not null"), "demo_name").join(times, "demo_name").select("demo_name", "played_at", "steamid", "team", score.alias("score"))
+
+
+def dated_results(ge: DataFrame, players: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Scored results of all matches, with the time each was played."""
+    return scored_results(match_winners(ge, players), match_times(ge, manifest), players)
 
 
 def player_elo(spark: SparkSession, root: str, k_factor: float = 32.0) -> DataFrame:
