@@ -28,9 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of line runs; those left without any line go."""
-    left = without_repeated_lines(docs).where("_removed = 0 or _removed < _lines")
-    n_chars = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(dict(docs.dtypes)["n_chars"])
-    return left.withColumn("n_chars", n_chars).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    left = without_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("others"))).where("_removed = 0 or _removed < _lines")
+    n_chars = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars")).cast(dict(docs.dtypes)["n_chars"])
+    columns = {c: F.col(f"others.`{c}`") for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars}
+    return left.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

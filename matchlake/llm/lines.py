@@ -77,7 +77,7 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int =
     """``docs`` with later copies of line runs deleted from ``text``.
 
     Adds ``_lines`` and ``_removed``, the numbers of lines before and of lines
-    deleted. Other columns stay as they are.
+    deleted, in place of columns of these names. Other columns stay as they are.
     """
     previous = F.coalesce(F.lag("stop").over(Window.partitionBy("doc_id").orderBy("start")), F.lit(0))
     runs = repeated_runs(docs, min_lines, min_words).withColumn("kept", F.col("start") - previous)
@@ -85,15 +85,15 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int =
     letters = F.array_join(F.transform("runs", lambda r: F.concat(
         F.repeat(F.lit("k"), r["kept"]), F.repeat(F.lit("r"), r["stop"] - r["start"]))), "")
     marks = runs.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop", "kept"))).alias("runs")).select(
-        F.col("doc_id").alias("_id"), letters.cast("binary").alias("_marks"),
-        F.aggregate("runs", F.lit(0), lambda n, r: n + r["stop"] - r["start"]).alias("_gone"))
+        "doc_id", letters.cast("binary").alias("letters"), F.aggregate("runs", F.lit(0), lambda n, r: n + r["stop"] - r["start"]).alias("gone"))
     # The marks grow with the corpus, so they are joined by sorting at any size.
-    joined = docs.join(marks.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: F.substring(F.col("_marks"), i + 1, F.lit(1)) != F.lit(b"r")), "\n")
-    return joined.select(
-        *(F.when(F.col("_id").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("_lines"), F.coalesce("_gone", F.lit(0)).cast("long").alias("_removed"))
+    joined = docs.alias("docs").join(marks.alias("marks").hint("merge"), F.col("docs.doc_id") == F.col("marks.doc_id"), "left")
+    text, lines = F.col("docs.text"), F.split("docs.text", "\n")
+    kept = F.array_join(F.filter(lines, lambda _, i: F.substring(F.col("marks.letters"), i + 1, F.lit(1)) != F.lit(b"r")), "\n")
+    columns = {c: F.col(f"docs.`{c}`") for c in docs.columns if c.lower() not in ("_lines", "_removed")}
+    columns["text"] = F.when(F.col("marks.doc_id").isNull(), text).otherwise(kept)
+    return joined.select(*(column.alias(c) for c, column in columns.items()), F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("_lines"),
+                         F.coalesce("marks.gone", F.lit(0)).cast("long").alias("_removed"))
 
 
 def line_report(docs: DataFrame) -> DataFrame:

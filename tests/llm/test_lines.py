@@ -4,6 +4,7 @@ import random
 import pytest
 from corpus_builders import ODD_TEXTS, documents
 from matchlake.llm.lines import line_report, repeated_runs, without_repeated_lines
+from pyspark.sql import functions as F
 
 
 def brute(texts, m):
@@ -54,3 +55,11 @@ def test_one_long_line_is_a_run(spark):
     rows = {r.doc_id: (r._removed, r.text) for r in without_repeated_lines(docs).collect()}
     assert [rows[i] for i in (1, 2, 4, 6)] == [(1, "c\nd"), (1, ""), (0, f"{short}\nf"), (1, "")]
     assert rows[0][0] == rows[3][0] == rows[5][0] == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["_id", "_lines", "_removed", "line", "rank", "letters", "gone", "doc.id"]
+    docs = documents(spark, ["a\nb\nc", "x\na\nb"]).withColumns({n: F.lit(n) for n in names})
+    rows = without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r._lines, r._removed) for r in rows] == [("a\nb\nc", 3, 0), ("x", 3, 2)]
+    assert all(r[n] == n for r in rows for n in names if n not in ("_lines", "_removed"))
