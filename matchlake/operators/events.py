@@ -78,17 +78,22 @@ def typed_records(events: DataFrame, names: Sequence[str], schema_of: str,
                           F.col("r.tick").alias("tick"), *[F.col("r._f")[n].alias(n) for n in fields])
 
 
-def death_events(events: DataFrame) -> DataFrame:
+DEATH_FIELDS = ["attacker_steamid", "player_steamid", "assister", "headshot", "weapon"]
+HURT_FIELDS = ["attacker_steamid", "player_steamid", "dmg_health", "dmg_armor", "health", "armor", "hitgroup", "weapon"]
+# What the scoreboard and the damage totals read. Spark can't drop fields from the
+# aggregate that removes repeats, so jobs that need no others ask for these only.
+SCORED_FIELDS = ["attacker_steamid", "player_steamid", "assister", "headshot"]
+DAMAGE_FIELDS = ["attacker_steamid", "dmg_health", "dmg_armor"]
+
+
+def death_events(events: DataFrame, fields: Sequence[str] = DEATH_FIELDS) -> DataFrame:
     """Kill records: ids exact, assister a roster user_id (0 = nobody)."""
-    return typed_events(events, schemas.DEATH_EVENT,
-                        ["attacker_steamid", "player_steamid", "assister", "headshot", "weapon"])
+    return typed_events(events, schemas.DEATH_EVENT, fields)
 
 
-def hurt_events(events: DataFrame) -> DataFrame:
+def hurt_events(events: DataFrame, fields: Sequence[str] = HURT_FIELDS) -> DataFrame:
     """Damage records, uncapped and unfiltered."""
-    return typed_events(events, schemas.HURT_EVENT,
-                        ["attacker_steamid", "player_steamid", "dmg_health", "dmg_armor",
-                         "health", "armor", "hitgroup", "weapon"])
+    return typed_events(events, schemas.HURT_EVENT, fields)
 
 
 def match_start_ticks(events: DataFrame) -> DataFrame:
@@ -116,14 +121,14 @@ def after_start(records: DataFrame, starts: DataFrame) -> DataFrame:
             .where(F.col("tick") > F.col("start_tick")))
 
 
-def live_deaths(events: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+def live_deaths(events: DataFrame, starts: DataFrame | None = None, fields: Sequence[str] = DEATH_FIELDS) -> DataFrame:
     starts = match_start_ticks(events) if starts is None else starts
-    return after_start(death_events(events), starts)
+    return after_start(death_events(events, fields), starts)
 
 
-def live_hurts(events: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+def live_hurts(events: DataFrame, starts: DataFrame | None = None, fields: Sequence[str] = HURT_FIELDS) -> DataFrame:
     starts = match_start_ticks(events) if starts is None else starts
-    return after_start(hurt_events(events), starts)
+    return after_start(hurt_events(events, fields), starts)
 
 
 def event_types(events: DataFrame) -> DataFrame:

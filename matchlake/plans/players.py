@@ -75,7 +75,7 @@ def late_report_corrections(spark: SparkSession, root: str, lateness: str = "24
 
     def lines(records: DataFrame, prefix: str) -> DataFrame:
         starts = events.match_start_ticks(records)
-        board = combat.scoreboard(events.live_deaths(records, starts), t.players, starts)
+        board = combat.scoreboard(events.live_deaths(records, starts, events.SCORED_FIELDS), t.players, starts)
         return board.select(*KEY, *[F.col(c).alias(f"{prefix}_{c}") for c in COUNTS])
 
     both = lines(ge, "new").join(lines(in_time, "old").withColumn("was_reported", F.lit(True)), KEY, "left")

@@ -40,9 +40,9 @@ def report_parts(ge: DataFrame, players: DataFrame, headers: DataFrame,
                  manifest: DataFrame) -> dict[str, DataFrame]:
     """Per-match pieces shared by the report forms, keyed by ``demo_name``."""
     starts = events.match_start_ticks(ge)
-    live = events.live_deaths(ge, starts)
+    live = events.live_deaths(ge, starts, events.SCORED_FIELDS)
     board = combat.scoreboard(live, players, starts)
-    damage = combat.damage_totals(events.live_hurts(ge, starts))
+    damage = combat.damage_totals(events.live_hurts(ge, starts, events.DAMAGE_FIELDS))
     halves = rounds.half_scores(ge)
     per_half = {
         h: halves.where(F.col("half") == h).groupBy("demo_name").agg(

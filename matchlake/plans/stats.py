@@ -19,7 +19,7 @@ def kda_scoreboard(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     ge = t.game_events
     starts = events.match_start_ticks(ge)
-    live = events.live_deaths(ge, starts)
+    live = events.live_deaths(ge, starts, events.SCORED_FIELDS)
     return combat.scoreboard(live, t.players, starts)
 
 
@@ -36,7 +36,7 @@ def hurt_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _damage(spark: SparkSession, root: str) -> DataFrame:
-    return combat.damage_totals(events.live_hurts(load_tables(spark, root).game_events))
+    return combat.damage_totals(events.live_hurts(load_tables(spark, root).game_events, fields=events.DAMAGE_FIELDS))
 
 
 def damage_health(spark: SparkSession, root: str) -> DataFrame:
@@ -48,11 +48,11 @@ def damage_armor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weapon_kills(spark: SparkSession, root: str) -> DataFrame:
-    return combat.weapon_kills(events.live_deaths(load_tables(spark, root).game_events))
+    return combat.weapon_kills(events.live_deaths(load_tables(spark, root).game_events, fields=["attacker_steamid", "weapon"]))
 
 
 def weapon_deaths(spark: SparkSession, root: str) -> DataFrame:
-    return combat.weapon_deaths(events.live_deaths(load_tables(spark, root).game_events))
+    return combat.weapon_deaths(events.live_deaths(load_tables(spark, root).game_events, fields=["player_steamid", "weapon"]))
 
 
 def weapon_kills_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -64,11 +64,11 @@ def weapon_deaths_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kill_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return combat.kill_matrix(events.live_deaths(load_tables(spark, root).game_events))
+    return combat.kill_matrix(events.live_deaths(load_tables(spark, root).game_events, fields=["attacker_steamid", "player_steamid", "headshot"]))
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    return combat.head_to_head(events.live_deaths(load_tables(spark, root).game_events))
+    return combat.head_to_head(events.live_deaths(load_tables(spark, root).game_events, fields=["attacker_steamid", "player_steamid"]))
 
 
 def damage_by_weapon(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +110,7 @@ def damage_per_round(spark: SparkSession, root: str) -> DataFrame:
     """Average capped health damage per live round, per attacker and match."""
     ge = load_tables(spark, root).game_events
     starts = events.match_start_ticks(ge)
-    totals = combat.damage_totals(events.live_hurts(ge, starts))
+    totals = combat.damage_totals(events.live_hurts(ge, starts, events.DAMAGE_FIELDS))
     n_live = (rounds.round_outcomes(ge, starts).where("live")
               .groupBy("demo_name").agg(F.count(F.lit(1)).alias("live_rounds")))
     return (totals.join(n_live, "demo_name")

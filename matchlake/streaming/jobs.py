@@ -167,7 +167,7 @@ def scoreboard_batch_writer(out: str, players: DataFrame, buckets: int):
         recs.unpersist()
         log = _earlier(spark, log_path, cols, log_schema, touched, batch_id, inclusive=True)
         starts = events.match_start_ticks(log)
-        board = combat.scoreboard(events.live_deaths(log, starts), players, starts)
+        board = combat.scoreboard(events.live_deaths(log, starts, events.SCORED_FIELDS), players, starts)
         write_table(board.withColumn("bucket", demo_bucket(buckets)), f"{out}/scoreboard", ["bucket"])
 
     return write
