@@ -10,6 +10,7 @@ from matchlake.functions.columns import (
     is_json_object,
     with_json_fields,
     parse_date,
+    seq_bits,
     sha256_hex,
     side_label,
     strip_suffix,
@@ -17,5 +18,5 @@ from matchlake.functions.columns import (
 
 __all__ = [
     "STRICT_JSON", "cap_hit", "crc32_hex", "date_slice", "with_event_fields", "file_name",
-    "is_json_object", "with_json_fields", "parse_date", "sha256_hex", "side_label", "strip_suffix",
+    "is_json_object", "with_json_fields", "parse_date", "seq_bits", "sha256_hex", "side_label", "strip_suffix",
 ]

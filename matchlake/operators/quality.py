@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions import file_name
+from matchlake.functions import file_name, seq_bits
 from matchlake.sources.files import demo_files_only
 
 
@@ -23,25 +23,27 @@ def duplicate_records(events: DataFrame) -> DataFrame:
 def late_batches(events: DataFrame, lateness: str = "24 hours") -> DataFrame:
     """Demos with rows ingested more than ``lateness`` after their first batch.
 
-    Copies are folded to one row per (demo, seq, ingested_at) with a count
-    before anything is joined, and the per-demo first arrival is one small
-    row per demo.
+    The records of a batch are folded to one row per 64 neighbouring ``seq`` values,
+    with a count and one bit per value, before anything is joined; the per-demo
+    first arrival is one small row per demo.
     """
-    per_time = events.groupBy("demo_name", "seq", "ingested_at").agg(F.count(F.lit(1)).alias("n"))
+    per_time = events.select("demo_name", "ingested_at", *seq_bits("seq")).groupBy("demo_name", "block", "ingested_at").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_or("bit").alias("seqs"))
     firsts = events.groupBy("demo_name").agg(F.min("ingested_at").alias("first_ingested"),
                                              F.max("ingested_at").alias("last_ingested"))
     flagged = per_time.join(firsts, "demo_name").withColumn(
         "late", F.col("ingested_at") > F.col("first_ingested") + F.expr(f"INTERVAL {lateness}"))
-    per_seq = flagged.groupBy("demo_name", "seq").agg(
+    seqs = lambda when: F.coalesce(F.bit_or(F.when(when, F.col("seqs"))), F.lit(0))
+    per_block = flagged.groupBy("demo_name", "block").agg(
         F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).alias("late_n"),
-        F.bool_or(~F.col("late")).alias("has_early"),
+        F.bit_count(seqs(F.col("late")).bitwiseAND(F.bitwise_not(seqs(~F.col("late"))))).alias("late_seqs"),
         F.first("first_ingested").alias("first_ingested"),
         F.first("last_ingested").alias("last_ingested"))
-    per_demo = per_seq.groupBy("demo_name").agg(
+    per_demo = per_block.groupBy("demo_name").agg(
         F.first("first_ingested").alias("first_ingested"),
         F.first("last_ingested").alias("last_ingested"),
         F.sum("late_n").alias("late_rows"),
-        F.count_if((F.col("late_n") > 0) & ~F.col("has_early")).alias("late_seqs"))
+        F.sum("late_seqs").alias("late_seqs"))
     return per_demo.where(F.col("late_rows") > 0).select(
         "demo_name", "first_ingested", "last_ingested", F.col("late_rows").cast("long"), "late_seqs")
 
