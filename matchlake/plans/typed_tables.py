@@ -32,7 +32,9 @@ def json_values(attrs: str | Column) -> Column:
     kinds = F.map_values(F.from_json(attrs, "map<string,variant>", STRICT_JSON))
     members = F.zip_with(texts, kinds, lambda e, v: F.struct(
         e["key"].alias("field"), e["value"].alias("text"), F.coalesce(F.schema_of_variant(v), F.lit("VOID")).alias("kind")))
-    return F.filter(members, lambda m, i: ~F.exists(F.slice(members, i + 2, F.size(members)), lambda later: later["field"] == m["field"]))
+    # The one-item array binds the parsed members, which would otherwise be parsed again for every member.
+    last = lambda found: F.filter(found, lambda m, i: ~F.exists(F.slice(found, i + 2, F.size(found)), lambda later: later["field"] == m["field"]))
+    return F.transform(F.array(members), last)[0]
 
 
 def field_types(values: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from builders import events_df
-from matchlake.plans.typed_tables import column_names, write_typed_tables
+from matchlake.plans.typed_tables import column_names, json_values, write_typed_tables
 
 RECORDS = [
     '{"id": 76561197960265729, "big": 17300000000000000001, "x": 1, "flag": true, "mixed": 1.50, "none": null, "Tick": 7}',
@@ -29,3 +29,8 @@ def test_types_cover_all_values(spark, tmp_path):
 
 def test_column_names_stay_apart():
     assert column_names(["seq", "a", "A", "", "a_2"]) == ["seq_2", "a", "A_2", "_", "a_2_2"]
+
+
+def test_payloads_are_parsed_once_for_text_and_once_for_kinds(spark):
+    plan = events_df(spark, []).select(json_values("attrs"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("from_json") == 2
