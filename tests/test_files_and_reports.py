@@ -126,3 +126,18 @@ def test_rewriting_some_keys_keeps_the_others(spark, tmp_path):
     want = {f"d{i}.dem": i for i in range(40)}
     want.update({"d3.dem": 300, "d17.dem": 1700, "new.dem": 5})
     assert got == want
+
+
+def test_a_partition_is_written_as_one_file(spark, tmp_path):
+    from matchlake.sources.sinks import write_table
+
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "id % 5 AS kind")
+    write_table(rows, str(tmp_path / "t"), ["kind"])
+    assert len(list((tmp_path / "t").glob("kind=*/*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 4000
+
+
+def test_ingested_events_have_a_folder_per_type(spark, tmp_path):
+    ingest.event_log_ingest(spark, data_dir("odd"), str(tmp_path / "ev"))
+    kinds = list((tmp_path / "ev" / "events").glob("batch=*/event_name=*"))
+    assert len(kinds) > 10 and len(list((tmp_path / "ev" / "events").rglob("*.parquet"))) < 2 * len(kinds)
