@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from matchlake import schemas
 from matchlake.operators import combat, events
+from matchlake.functions import seq_bits
 from matchlake.plans import ingest
 from matchlake.session import new_output_dir
 from matchlake.sources import files as demo_files
@@ -196,20 +197,18 @@ def _scoreboard_schema():
 def hourly_counts(event_stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Rows and distinct records per event type in each UTC hour of arrival.
 
-    Two branches are unioned and aggregated per (hour, event type): every row
-    counts one towards ``n_rows``; the first row of each (demo, seq) within an
-    hour (a watermarked de-duplication) counts one towards ``distinct_seqs``.
-    In append mode an hour is emitted once the watermark passes its end. The
-    watermarked hour is part of both keys, so its state is dropped then.
+    The rows of an hour are first counted per 64 neighbouring ``seq`` values of a
+    demo, with one bit for each value seen, and these counts are added up. The state
+    is then far smaller than one entry per record. In append mode an hour is emitted
+    once the watermark passes its end. The watermarked hour is part of both keys, so
+    its state is dropped then.
     """
     s = event_stream.withWatermark("ingested_at", delay).select(
-        F.window("ingested_at", "1 hour").alias("window"), "demo_name", "seq", "event_name")
-    rows = s.select("window", "event_name", F.lit(1).alias("r"), F.lit(0).alias("d"))
-    firsts = (s.dropDuplicates(["window", "demo_name", "seq", "event_name"])
-              .select("window", "event_name", F.lit(0).alias("r"), F.lit(1).alias("d")))
-    both = rows.unionByName(firsts)
-    agg = both.groupBy("window", "event_name").agg(
-        F.sum("r").cast("long").alias("n_rows"), F.sum("d").cast("long").alias("distinct_seqs"))
+        F.window("ingested_at", "1 hour").alias("window"), "demo_name", "event_name", *seq_bits("seq"))
+    blocks = s.groupBy("window", "event_name", "demo_name", "block").agg(
+        F.count("*").alias("n"), F.bit_count(F.bit_or("bit")).alias("seqs"))
+    agg = blocks.groupBy("window", "event_name").agg(
+        F.sum("n").alias("n_rows"), F.sum("seqs").alias("distinct_seqs"))
     return agg.select(F.col("window.start").alias("window_start"), "event_name", "n_rows", "distinct_seqs")
 
 
@@ -226,11 +225,12 @@ def hourly_event_counts_stream(spark: SparkSession, root: str, out: str | None =
 
     Hours closed by the watermark come from the streaming sink; the hours
     still open when the input ends are completed by a batch query over just
-    those hours. Rows arrive in ingest order, so the open hours are the ones
+    those hours. All files waiting are one batch, so their order doesn't matter. Rows
+    of later runs arrive in ingest order, so the open hours are the ones
     after the last closed hour, and that time filter reaches the file scan.
     """
     out = out or new_output_dir(spark, "hourly_counts")
-    q = (hourly_counts(sources.game_event_stream(spark, root)).writeStream.format("parquet")
+    q = (hourly_counts(sources.game_event_stream(spark, root, max_bytes=None)).writeStream.format("parquet")
          .outputMode("append").option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(availableNow=True).start(f"{out}/closed"))
     _run(q)

@@ -20,16 +20,21 @@ def demo_file_stream(spark: SparkSession, folder: str, max_files: int | None = N
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def parquet_stream(spark: SparkSession, paths: str, schema, max_files: int | None = 1) -> DataFrame:
+# What one micro-batch reads at most. Every batch has fixed costs and looks up earlier
+# records, so a backlog of many small files is taken in few batches.
+BATCH_BYTES = 4 << 30
+
+
+def parquet_stream(spark: SparkSession, paths: str, schema, max_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Rows of Parquet files arriving under ``paths``, oldest file first.
 
     ``paths`` may match single files and tables that are folders of part files.
-    Each trigger takes at most ``max_files`` new files, so batches are processed
-    in arrival order.
+    Each trigger takes new files of ``max_bytes`` together, but at least one, so
+    batches are processed in arrival order. Without it a trigger takes all new files.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(paths)
 
 
@@ -38,9 +43,9 @@ def demo_listing_stream(spark: SparkSession, root: str) -> DataFrame:
     return parquet_stream(spark, f"{root}/demo_files*.parquet", schemas.DEMO_FILES)
 
 
-def game_event_stream(spark: SparkSession, root: str) -> DataFrame:
+def game_event_stream(spark: SparkSession, root: str, max_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The decoded event table(s) of ``root`` read as a stream of arriving batches."""
-    return parquet_stream(spark, f"{root}/game_events*.parquet", schemas.GAME_EVENTS)
+    return parquet_stream(spark, f"{root}/game_events*.parquet", schemas.GAME_EVENTS, max_bytes)
 
 
 def game_event_files(spark: SparkSession, root: str) -> DataFrame:

@@ -5,13 +5,15 @@ streaming results must equal the batch jobs over the whole tables, and a
 second run over the same folder must add nothing.
 """
 
+import datetime as dt
+import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from builders import data_dir
+from builders import T0, data_dir, events_df
 from matchlake.plans import ingest, stats
 from matchlake.streaming import jobs
 
@@ -61,3 +63,34 @@ def test_hourly_counts_equal_batch(spark, arrivals, tmp_path):
     got = rows_of(jobs.hourly_event_counts_stream(spark, arrivals, str(tmp_path / "h")))
     ge = spark.read.parquet(f"{data_dir('odd')}/game_events.parquet")
     assert got == rows_of(jobs.hourly_counts_batch(ge))
+
+
+def _arrive(spark, root, hours):
+    """Invented records in one file per entry of ``hours``, landing in that order."""
+    for i, hour in enumerate(hours):
+        at = T0 + dt.timedelta(hours=hour)
+        rows = [("m.dem", 100 * hour + n // 2, "round_start", 1, {}, at + dt.timedelta(minutes=n)) for n in range(6)]
+        stage = root / f"_stage{i}"
+        events_df(spark, rows).coalesce(1).write.parquet(str(stage))
+        file = root / f"game_events_{i}.parquet"
+        shutil.copy(next(stage.glob("part-*.parquet")), file)
+        os.utime(file, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_hourly_counts_take_files_in_any_order(spark, tmp_path):
+    _arrive(spark, tmp_path, [5, 2, 7, 0])
+    got = jobs.hourly_event_counts_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted(((r.window_start.hour - min(g.window_start.hour for g in got)), r.n_rows, r.distinct_seqs) for r in got) == [(h, 6, 3) for h in (0, 2, 5, 7)]
+
+
+def test_waiting_files_are_taken_together(spark, arrivals, tmp_path):
+    jobs.live_scoreboard_stream(spark, arrivals, str(tmp_path / "sb"))
+    assert [f.name for f in (tmp_path / "sb" / "_checkpoint" / "commits").glob("[0-9]*")] == ["0"]
+
+
+def test_results_do_not_depend_on_the_number_of_batches(spark, arrivals, tmp_path):
+    board = jobs.live_scoreboard_stream(spark, arrivals, str(tmp_path / "sb"), batch_bytes=1)
+    assert len(list((tmp_path / "sb" / "_checkpoint" / "commits").glob("[0-9]*"))) == 3
+    assert rows_of(board) == rows_of(stats.kda_scoreboard(spark, data_dir("odd")))
+    events = jobs.event_stream_ingest(spark, arrivals, str(tmp_path / "ev"), batch_bytes=1)
+    assert rows_of(events) == rows_of(ingest.event_log_ingest(spark, data_dir("odd"), str(tmp_path / "batch")))
