@@ -128,11 +128,12 @@ def run_event_log_stream(event_stream: DataFrame, ids: DataFrame, out: str, chec
     _run(q)
 
 
-def event_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def event_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
+                        batch_bytes: int = sources.BATCH_BYTES) -> DataFrame:
     """Ingests decoded batches as they arrive; returns the clean event table."""
     out = out or new_output_dir(spark, "event_stream")
     ids = load_tables(spark, root).match_ids()
-    run_event_log_stream(sources.game_event_stream(spark, root), ids, out, f"{out}/_checkpoint")
+    run_event_log_stream(sources.game_event_stream(spark, root, batch_bytes), ids, out, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/events").select(*ingest.EVENT_COLUMNS)
 
 
@@ -175,11 +176,11 @@ def scoreboard_batch_writer(out: str, players: DataFrame, buckets: int):
 
 
 def live_scoreboard_stream(spark: SparkSession, root: str, out: str | None = None,
-                           buckets: int = 64) -> DataFrame:
+                           buckets: int = 64, batch_bytes: int = sources.BATCH_BYTES) -> DataFrame:
     """Keeps every match's scoreboard current while records stream in; returns the table."""
     out = out or new_output_dir(spark, "live_scoreboard")
     players = load_tables(spark, root).players
-    q = (sources.game_event_stream(spark, root).writeStream
+    q = (sources.game_event_stream(spark, root, batch_bytes).writeStream
          .foreachBatch(scoreboard_batch_writer(out, players, buckets))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
