@@ -23,12 +23,12 @@ from pyspark.sql import types as T
 
 from matchlake import schemas
 from matchlake.operators import combat, events
-from matchlake.functions import seq_bits
+from matchlake.functions import is_json_object, seq_bits
 from matchlake.plans import ingest
 from matchlake.session import new_output_dir
 from matchlake.sources import files as demo_files
 from matchlake.sources.sinks import write_table
-from matchlake.sources.tables import load_tables, path_exists
+from matchlake.sources.tables import empty_table, load_tables, path_exists
 from matchlake.streaming import sources
 
 
@@ -42,7 +42,7 @@ def _table_or_empty(spark: SparkSession, path: str, columns: list[str], schema)
     """The table at ``path``; empty only when nothing has been written there yet."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(*columns)
-    return spark.createDataFrame([], schema).select(*columns)
+    return empty_table(spark, schema).select(*columns)
 
 
 # ---------------------------------------------------------------- manifest
@@ -92,28 +92,30 @@ def event_log_batch_writer(out: str, ids: DataFrame, buckets: int = 512):
     """``foreachBatch`` function that appends clean and quarantined records of a batch.
 
     Keys already taken in are looked up in a key index partitioned by
-    (demo bucket, batch); a batch reads only the buckets of its own demos.
-    Everything a batch writes sits in its own ``batch_id`` partitions, so a
+    (demo bucket, batch); a batch reads only the buckets of its own demos, and
+    the first batch looks up nothing. The new records are kept with the result of
+    their check, so each payload is parsed once for all three tables. Everything a batch writes sits in its own ``batch_id`` partitions, so a
     replayed batch overwrites its partial output.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = events.earliest_records(batch).persist()
-        touched = _touched_buckets(recs, buckets)
-        if touched:
-            earlier = _earlier(spark, f"{out}/_keys", ["demo_name", "seq"], _KEY_SCHEMA, touched, batch_id)
-            new = recs.join(earlier, ["demo_name", "seq"], "left_anti").persist()
-            good, bad = events.readable_split(new)
-            stamped = ingest.stamp_match_id(good, ids)
-            write_table(stamped.withColumn("batch_id", F.lit(batch_id)), f"{out}/events",
-                        ["batch_id", "event_name"])
-            write_table(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/quarantine", ["batch_id"])
-            keys = new.select("demo_name", "seq", demo_bucket(buckets).alias("bucket"),
-                              F.lit(batch_id).cast("long").alias("batch_id"))
-            write_table(keys, f"{out}/_keys", ["bucket", "batch_id"])
-            new.unpersist()
-        recs.unpersist()
+        if batch.isEmpty():
+            return
+        new = events.earliest_records(batch)
+        if path_exists(spark, f"{out}/_keys"):
+            earlier = _earlier(spark, f"{out}/_keys", ["demo_name", "seq"], _KEY_SCHEMA, _touched_buckets(batch, buckets), batch_id)
+            new = new.join(earlier, ["demo_name", "seq"], "left_anti")
+        new = new.withColumn("readable", is_json_object("attrs")).persist()
+        good, bad = new.where("readable").drop("readable"), new.where("not readable").drop("readable")
+        stamped = ingest.stamp_match_id(good, ids)
+        write_table(stamped.withColumn("batch_id", F.lit(batch_id)), f"{out}/events",
+                    ["batch_id", "event_name"])
+        write_table(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/quarantine", ["batch_id"])
+        keys = new.select("demo_name", "seq", demo_bucket(buckets).alias("bucket"),
+                          F.lit(batch_id).cast("long").alias("batch_id"))
+        write_table(keys, f"{out}/_keys", ["bucket", "batch_id"])
+        new.unpersist()
 
     return write
 

@@ -94,3 +94,9 @@ def test_results_do_not_depend_on_the_number_of_batches(spark, arrivals, tmp_pat
     assert rows_of(board) == rows_of(stats.kda_scoreboard(spark, data_dir("odd")))
     events = jobs.event_stream_ingest(spark, arrivals, str(tmp_path / "ev"), batch_bytes=1)
     assert rows_of(events) == rows_of(ingest.event_log_ingest(spark, data_dir("odd"), str(tmp_path / "batch")))
+
+
+def test_keys_before_the_first_batch_need_no_python_workers(spark, tmp_path):
+    keys = jobs._table_or_empty(spark, str(tmp_path / "none"), ["demo_name", "seq"], jobs._KEY_SCHEMA)
+    assert keys.dtypes == [("demo_name", "string"), ("seq", "bigint")] and keys.collect() == []
+    assert "ExistingRDD" not in keys._jdf.queryExecution().toString()
