@@ -63,11 +63,11 @@ def player_profiles(spark: SparkSession, root: str, out: str | None = None) -> D
     ge = t.game_events
     out = out or new_output_dir(spark, "profiles")
     shared_dir(spark)
-    starts = events.match_start_ticks(ge)
     # Each of these is read several times below.
+    starts = events.match_start_ticks(ge).checkpoint()
     live = events.live_deaths(ge, starts).checkpoint()
     board = combat.scoreboard(live, t.players, starts).where(F.col("steamid") != schemas.NOBODY).checkpoint()
-    results = analytics.match_winners(ge, t.players).checkpoint()
+    results = analytics.match_winners(ge, t.players, starts).checkpoint()
     times = analytics.match_times(ge, t.demo_manifest()).checkpoint()
     matches = (combat.player_sides(t.players).join(times, "demo_name").join(results.select("demo_name", "winner"), "demo_name", "left")
                .join(analytics.demo_maps(t.match_headers), "demo_name", "left")

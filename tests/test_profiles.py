@@ -1,8 +1,11 @@
 """Player profiles from a few made-up scoreboard lines."""
 
-from matchlake.operators import combat
-from matchlake.plans import community
+from builders import data_dir
+from compare import rows_of
+from matchlake.operators import combat, events
+from matchlake.plans import analytics, community
 from matchlake.sources.sinks import read_json, write_json_replacing
+from matchlake.sources.tables import load_tables
 
 BIG = 76400100963546462
 
@@ -25,3 +28,12 @@ def test_profile_fields(spark, tmp_path):
     assert found == {BIG: ("new", 3, 1, 1, 1, 1516.25, 8, 3, [("de_mirage", 2, 1)], "ak47", 2, 2),
                      2: (None, 1, 0, 0, 0, None, 0, 7, [("de_mirage", 1, 0)], None, BIG, BIG)}
     assert read_json(spark, out, community.PROFILE).count() == 2
+
+
+def test_winners_from_known_starts_read_the_events_less_often(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    found = analytics.match_winners(t.game_events, t.players)
+    known = analytics.match_winners(t.game_events, t.players, events.match_start_ticks(t.game_events).localCheckpoint())
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("attrs#") for df in (found, known)]
+    assert scans[1] < scans[0]
+    assert rows_of(known) == rows_of(found) != []
