@@ -11,7 +11,8 @@ similar enough; the join finds the components of all links, in four steps:
    Each set is compared with one other only: the set, among those it shares parts
    with, whose own parts are the most common. What links is one component.
 3. Groups. Parts whose sets are all in one component are done with. The sets of the
-   others are sorted by what they share and cut into small groups. Each group stores
+   others are sorted by the most common part they hold and cut into small groups, so
+   that texts made of the same passages meet in few groups. Each group stores
    its members' tokens, sorted: the group's token union with the members that hold
    each token. A set is compared with a group only if the group holds another
    component and as many of the set's parts as a similar set would.
@@ -44,6 +45,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.blobs import by_range, pack, unpack
+from matchlake.llm.ordering import numbered
 from matchlake.llm.ranges import default_blocks
 from matchlake.llm.storage import saved
 from matchlake.llm.words import SPACED_LOWER, mix, split_words, text_chunks, window_hashes, windows
@@ -239,11 +241,12 @@ def _group_visits(shared: DataFrame, classes: DataFrame, percent: int) -> tuple[
     able = parts.groupBy("set_id").agg(F.count("*").alias("n")).join(classes, "set_id").where("n >= need").select("set_id", (F.col("n") - F.col("need") + 1).alias("enough"))
     # Two sets with that many parts in common share one of the rarest of each, so passages that many texts hold lead nowhere.
     common = parts.groupBy("shared").agg(F.count("*").alias("sets"))
-    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "shared"))
-    rare = saved(parts.join(able, "set_id").join(common, "shared").withColumn("rarity", rarity).where("rarity <= enough"), "rare-parts")
-    near = rare.where("rarity = 1").select("set_id", F.col("shared").alias("near"))
-    members = saved(near.join(classes, "set_id").repartitionByRange("near", "n_shingles", "set_id").sortWithinPartitions("near", "n_shingles", "set_id").select(
-        "set_id", F.col("first").alias("doc_id"), "n_shingles", F.shiftright(F.monotonically_increasing_id(), 7).alias("visited")), "set-groups")
+    own = Window.partitionBy("set_id")
+    ranked = parts.join(able, "set_id").join(common, "shared").withColumn("rarity", F.row_number().over(own.orderBy("sets", "shared")))
+    rare = saved(ranked.withColumn("near", F.max(F.struct("sets", "shared")).over(own)["shared"]).where("rarity <= enough"), "rare-parts")
+    # Sets with the same most common part have much in common: side by side they fill few groups, so whoever shares it visits few.
+    near = rare.where("rarity = 1").select("set_id", "near").join(classes, "set_id").select("near", "set_id", F.col("first").alias("doc_id"), "n_shingles")
+    members = saved(numbered(near, ["near", "n_shingles", "set_id"], "place").select("set_id", "doc_id", "n_shingles", F.shiftright("place", 7).alias("visited")), "set-groups")
     placed = rare.join(members.select("set_id", "visited"), "set_id")
     held = placed.groupBy("shared", "visited").agg(F.max("of").alias("holds"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     asking = rare.where("of < top").select("shared", "set_id", "n_shingles", "of")

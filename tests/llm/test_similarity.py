@@ -86,5 +86,26 @@ def test_visits_grow_with_the_family_not_its_square(spark):
     assert {r.component_id for r in similar_documents(docs, 5, 80).collect()} == {0}
 
 
+def test_texts_of_the_same_passages_meet_in_few_groups(spark):
+    """Texts of one family are alike, but not enough to link; each visits a few groups, not all."""
+    rng = random.Random(8)
+    mixed = []
+    for _ in range(8):
+        base = [str(rng.randrange(10**6)) for _ in range(200)]
+        for _ in range(130):
+            text = list(base)
+            for at in rng.sample(range(200), 4):
+                text[at] = str(rng.randrange(10**9))
+            mixed.append(" ".join(text))
+    rng.shuffle(mixed)
+    docs = documents(spark, mixed)
+    sets = docs.selectExpr("doc_id", "cast(text as binary) text").mapInArrow(_sets(5, 80), "doc_id long, n_shingles long, set_id long, need long")
+    classes = sets.selectExpr("set_id", "doc_id first", "n_shingles", "need", "doc_id component")
+    shared = docs.selectExpr("cast(text as binary) text").mapInArrow(_parts(5, 80, 1), "part int, hashes binary, owners binary").groupBy("part").applyInArrow(_shared_parts, "shared long, set_id long")
+    visits, members = _group_visits(shared, classes, 80)
+    groups = members.select("visited").distinct().count()
+    assert groups > 8 and len(mixed) < visits.count() < len(mixed) * groups / 2
+
+
 def test_empty_table(spark):
     assert similar_documents(documents(spark, []), 3, 90).count() == 0
